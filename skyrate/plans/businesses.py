@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from skyrate.functions.casts import strict_timestamp_ntz
 from skyrate.functions.hours import MINUTES_PER_DAY, WEEKDAYS, interval_struct
-from skyrate.functions.text import clean_quoted_literal, normalise_city, split_literal
+from skyrate.functions.text import clean_quoted_literal, split_literal
+from skyrate.functions.text import normalise_city as normalise_city_col
 from skyrate.plans import clean, staging
+from skyrate.plans.reference_sql import normalised_city, quoted_literal
 from skyrate.sources.inputs import ATTRIBUTE_FIELDS, Inputs
 
 
 def business_city_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Raw city spellings grouped by normalised city: variants and businesses per city."""
     business = Inputs(spark, input_dir).business
-    return business.groupBy(normalise_city("city").alias("city")).agg(
+    return business.groupBy(normalise_city_col("city").alias("city")).agg(
         F.count_distinct("city").alias("variant_count"), F.count(F.lit(1)).alias("business_count")
     )
 
@@ -179,3 +181,66 @@ def elite_year_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Users holding elite status per year (a split 2020 counts once)."""
     years = clean.build_clean_user_elite_years(staging.user_elite_years(Inputs(spark, input_dir).reviewer))
     return years.where(F.col("year").isNotNull()).groupBy("year").agg(F.count_distinct("user_id").alias("user_count"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_CATS = "cats AS (SELECT DISTINCT business_id, unnest(string_split(categories, ', ')) AS category FROM business)"
+BUSINESS_CITY_VARIANTS_SQL = f"SELECT {normalised_city('city')} AS city, count(DISTINCT city) AS variant_count, count(*) AS business_count FROM business GROUP BY 1"
+BUSINESS_FIRST_ACTIVITY_SQL = """
+WITH r AS (SELECT business_id, min(CAST(date AS TIMESTAMP)) AS t FROM review GROUP BY 1),
+t AS (SELECT business_id, min(CAST(date AS TIMESTAMP)) AS t FROM tip GROUP BY 1),
+c AS (SELECT business_id, min(CAST(x AS TIMESTAMP)) AS t FROM (SELECT business_id, unnest(string_split(date, ', ')) AS x FROM checkin) GROUP BY 1)
+SELECT b.business_id, r.t AS first_review, t.t AS first_tip, c.t AS first_checkin
+FROM business b LEFT JOIN r ON r.business_id = b.business_id LEFT JOIN t ON t.business_id = b.business_id LEFT JOIN c ON c.business_id = b.business_id"""
+CATEGORY_SUMMARY_SQL = f"""
+WITH {_CATS}
+SELECT category, count(DISTINCT c.business_id) AS business_count, count(DISTINCT c.business_id) FILTER (WHERE b.is_open = 1) AS open_count,
+       avg(b.stars) AS avg_business_stars
+FROM cats c JOIN business b ON b.business_id = c.business_id GROUP BY 1"""
+CATEGORY_REVIEW_RATINGS_SQL = f"""
+WITH {_CATS}
+SELECT category, count(*) AS review_count, avg(r.stars) AS avg_stars
+FROM review r JOIN cats c ON c.business_id = r.business_id GROUP BY 1"""
+BUSINESS_ATTRIBUTES_WIDE_SQL = "SELECT business_id, " + ", ".join(
+    f"{quoted_literal('attributes.' + f)} AS {f}" for f in ATTRIBUTE_FIELDS
+) + " FROM business"
+ATTRIBUTE_VALUE_CATALOG_SQL = f"""
+SELECT name AS attribute_name, value AS raw_value, {quoted_literal('value')} AS clean_value, count(DISTINCT business_id) AS business_count
+FROM ({staging.STG_BUSINESS_ATTRIBUTES_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2"""
+_HOURS_SQL = (
+    "SELECT business_id, name, city, hours IS NOT NULL AS has_hours, "
+    + ", ".join(
+        f"CASE WHEN regexp_matches(hours.{d}, '^(\\d{{1,2}}):(\\d{{1,2}})-(\\d{{1,2}}):(\\d{{1,2}})$') THEN "
+        f"CAST(regexp_extract(hours.{d}, '^(\\d+):(\\d+)-', 1) AS INT) * 60 + CAST(regexp_extract(hours.{d}, '^(\\d+):(\\d+)-', 2) AS INT) END AS {d[:3]}_s, "
+        f"CASE WHEN regexp_matches(hours.{d}, '^(\\d{{1,2}}):(\\d{{1,2}})-(\\d{{1,2}}):(\\d{{1,2}})$') THEN "
+        f"CAST(regexp_extract(hours.{d}, '-(\\d+):(\\d+)$', 1) AS INT) * 60 + CAST(regexp_extract(hours.{d}, '-(\\d+):(\\d+)$', 2) AS INT) END AS {d[:3]}_e"
+        for d in WEEKDAYS
+    )
+    + " FROM business"
+)
+BUSINESS_WEEKLY_OPEN_MINUTES_SQL = f"""
+WITH h AS ({_HOURS_SQL})
+SELECT business_id, CAST({' + '.join(f'CAST({d[:3]}_s IS NOT NULL AS INT)' for d in WEEKDAYS)} AS INT) AS open_days,
+       CAST({' + '.join(f"coalesce(CASE WHEN {d[:3]}_e > {d[:3]}_s THEN {d[:3]}_e - {d[:3]}_s ELSE {d[:3]}_e - {d[:3]}_s + 1440 END, 0)" for d in WEEKDAYS)} AS BIGINT) AS weekly_minutes
+FROM h WHERE has_hours"""
+BUSINESSES_OPEN_AT_SQL = f"""
+WITH h AS ({_HOURS_SQL})
+SELECT business_id, name, city FROM h
+WHERE coalesce((Fri_s <= 1410 AND ((Fri_e > Fri_s AND 1410 < Fri_e) OR Fri_e <= Fri_s)), false)
+   OR coalesce((Thu_e <= Thu_s AND 1410 < Thu_e), false)"""
+CHECKIN_HOUR_OF_WEEK_PROFILE_SQL = """
+WITH t AS (SELECT CAST(unnest(string_split(date, ', ')) AS TIMESTAMP) AS t FROM checkin)
+SELECT dayname(t) AS weekday, CAST(hour(t) AS INTEGER) AS hour, count(*) AS checkin_count FROM t GROUP BY 1, 2"""
+TIP_ACTIVITY_BY_BUSINESS_SQL = """
+WITH d AS (SELECT business_id, count(*) AS n FROM (SELECT DISTINCT * FROM tip) GROUP BY 1)
+SELECT t.business_id, count(*) AS tip_count, any_value(d.n) AS distinct_tip_count, CAST(sum(compliment_count) AS BIGINT) AS compliment_total,
+       min(CAST(date AS TIMESTAMP)) AS first_tip, max(CAST(date AS TIMESTAMP)) AS last_tip
+FROM tip t JOIN d ON d.business_id = t.business_id GROUP BY 1"""
+ELITE_YEAR_COUNTS_SQL = f"SELECT year, count(DISTINCT user_id) AS user_count FROM ({clean.CLEAN_USER_ELITE_YEARS_SQL}) WHERE year IS NOT NULL GROUP BY 1"
+_PS = PARKING_SHAPE.replace("'", "''")
+_PE = PARKING_ENTRY.replace("'", "''")
+BUSINESS_PARKING_OPTIONS_SQL = f"""
+WITH p AS (SELECT business_id, attributes.BusinessParking AS p FROM business WHERE regexp_matches(attributes.BusinessParking, '{_PS}')),
+e AS (SELECT business_id, unnest(regexp_extract_all(p, '{_PE}')) AS e FROM p)
+SELECT business_id, regexp_extract(e, '{_PE}', 1) AS option,
+       CASE regexp_extract(e, '{_PE}', 2) WHEN 'True' THEN true WHEN 'False' THEN false END AS available FROM e"""

@@ -15,6 +15,7 @@ from skyrate.functions.keys import surrogate_key
 from skyrate.functions.text import clean_quoted_literal, number_to_text
 from skyrate.operators.relational import join_child_counts, sort_nulls_last
 from skyrate.plans import staging
+from skyrate.plans.reference_sql import quoted_literal
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
 
 
@@ -214,3 +215,37 @@ def clean_user_elite_years(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed daily weather ordered by observation day."""
     return build_clean_weather(Inputs(spark, input_dir).weather)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_TS = "CAST({0} AS TIMESTAMP)"
+
+CLEAN_BUSINESS_SQL = """
+SELECT business_id, name, address, city, state, postal_code,
+       regexp_replace(CAST(latitude AS VARCHAR), '\\.0$', '') AS latitude,
+       regexp_replace(CAST(longitude AS VARCHAR), '\\.0$', '') AS longitude,
+       stars, review_count, is_open
+FROM business"""
+CLEAN_BUSINESS_ATTRIBUTES_SQL = (
+    f"SELECT business_id, name AS attribute_name, {quoted_literal('value')} AS attribute_value "
+    f"FROM ({staging.STG_BUSINESS_ATTRIBUTES_SQL})"
+)
+CLEAN_BUSINESS_HOURS_SQL = f"SELECT business_id, name AS day, value AS hours FROM ({staging.STG_BUSINESS_HOURS_SQL})"
+CLEAN_BUSINESS_CATEGORY_SQL = f"SELECT business_id, value AS category_name FROM ({staging.STG_BUSINESS_CATEGORY_SQL})"
+CLEAN_CHECKIN_SQL = f"""
+WITH c AS ({staging.STG_CHECKIN_SQL}), d AS ({staging.STG_CHECKIN_DETAILS_SQL}),
+counts AS (SELECT checkin_id, count(value) AS checkin_count FROM d GROUP BY 1)
+SELECT c.checkin_id, c.business_id, counts.checkin_count FROM c JOIN counts ON c.checkin_id = counts.checkin_id"""
+CLEAN_CHECKIN_DETAILS_SQL = f"""
+SELECT md5(checkin_id || '-' || value) AS checkin_detail_id, checkin_id, {_TS.format('value')} AS checkin_timestamp
+FROM ({staging.STG_CHECKIN_DETAILS_SQL})"""
+CLEAN_REVIEW_SQL = f"SELECT review_id, user_id, business_id, {_TS.format('date')} AS review_date, stars, text, useful, funny, cool FROM review"
+CLEAN_TIP_SQL = f"SELECT user_id, business_id, {_TS.format('date')} AS review_date, compliment_count, text FROM tip"
+CLEAN_USER_SQL = f"SELECT user_id, {_TS.format('member_since')} AS member_since, name, average_stars, review_count, useful, funny, cool, fans FROM reviewer"
+CLEAN_USER_FRIENDS_SQL = f"SELECT user_id, value AS friend_id FROM ({staging.STG_USER_FRIENDS_SQL})"
+CLEAN_USER_ELITE_YEARS_SQL = f"""
+SELECT DISTINCT user_id, CASE WHEN value = '' THEN NULL WHEN value = '20' THEN 2020 ELSE CAST(value AS INTEGER) END AS year
+FROM ({staging.STG_USER_ELITE_YEARS_SQL})"""
+CLEAN_WEATHER_SQL = "SELECT STATION AS station_id, NAME AS station_name, LATITUDE AS latitude, LONGITUDE AS longitude, ELEVATION AS elevation, CAST(DATE AS DATE) AS date_observed, CAST(TMAX AS DOUBLE) AS temp_max, CAST(TMIN AS DOUBLE) AS temp_min, CAST(TAVG AS DOUBLE) AS temp_avg, " + ", ".join(
+    f"{code} AS {name}" for code, name in WEATHER_TYPES
+) + " FROM weather ORDER BY date_observed NULLS LAST"

@@ -83,3 +83,25 @@ def friend_triangle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     reviewer = Inputs(spark, input_dir).reviewer
     tc = triangle_counts(user_vertices(reviewer), symmetric(friend_edges(reviewer)))
     return tc.select(F.col("id").alias("user_id"), "triangle_count")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_EDGES = """
+e AS (SELECT DISTINCT f.src, f.dst FROM (SELECT user_id AS src, unnest(string_split(friends, ', ')) AS dst FROM reviewer) f
+      WHERE f.src <> f.dst AND f.dst IN (SELECT user_id FROM reviewer))"""
+FRIEND_DEGREES_SQL = f"""
+WITH {_EDGES}
+SELECT u.user_id,
+       (SELECT count(*) FROM e WHERE e.src = u.user_id) AS out_degree,
+       (SELECT count(*) FROM e WHERE e.dst = u.user_id) AS in_degree,
+       (SELECT count(*) FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src = u.user_id) AS mutual_degree
+FROM (SELECT DISTINCT user_id FROM reviewer) u"""
+MUTUAL_FRIEND_PAIRS_SQL = f"""
+WITH {_EDGES}
+SELECT a.src AS user_a, a.dst AS user_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst"""
+FRIEND_TRIANGLE_COUNTS_SQL = f"""
+WITH {_EDGES},
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+t AS (SELECT x.a AS v FROM u x JOIN u y ON x.b = y.a JOIN u z ON y.b = z.a AND z.b = x.a WHERE x.b < y.b)
+SELECT r.user_id, CAST(count(t.v) AS BIGINT) AS triangle_count
+FROM (SELECT DISTINCT user_id FROM reviewer) r LEFT JOIN t ON t.v = r.user_id GROUP BY 1"""

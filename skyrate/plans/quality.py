@@ -117,3 +117,31 @@ def quarantine_bad_reviews(spark: SparkSession, input_dir: str, root: str | None
     write_table(good, root, "staging", "review_loadable")
     write_table(bad, root, "staging", "review_quarantine")
     return read_table(spark, root, "staging", "review_quarantine")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_VALID_TIME = "(regexp_matches(date, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$') AND try_cast(date AS TIMESTAMP) IS NOT NULL)"
+QUARANTINE_BAD_REVIEWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN review_id IS NULL OR user_id IS NULL OR business_id IS NULL THEN 'missing_id'
+                 WHEN date IS NULL THEN 'null_date' WHEN NOT {_VALID_TIME} THEN 'bad_date'
+                 WHEN stars IS NULL THEN 'null_stars' WHEN stars < 1 OR stars > 5 THEN 'bad_stars' END AS reason
+  FROM review) WHERE reason IS NOT NULL"""
+VALIDATE_RAW_INPUTS_SQL = f"""
+SELECT 'review' AS table_name, 'null_date' AS rule, (SELECT count(*) FROM review WHERE date IS NULL) AS bad_rows
+UNION ALL SELECT 'review', 'bad_date', (SELECT count(*) FROM review WHERE date IS NOT NULL AND NOT {_VALID_TIME})
+UNION ALL SELECT 'review', 'null_stars', (SELECT count(*) FROM review WHERE stars IS NULL)
+UNION ALL SELECT 'review', 'bad_stars', (SELECT count(*) FROM review WHERE stars < 1 OR stars > 5)
+UNION ALL SELECT 'review', 'orphan_business', (SELECT count(*) FROM review WHERE business_id NOT IN (SELECT business_id FROM business))
+UNION ALL SELECT 'review', 'orphan_user', (SELECT count(*) FROM review WHERE user_id NOT IN (SELECT user_id FROM reviewer))
+UNION ALL SELECT 'review', 'repeated_id', (SELECT count(*) - count(DISTINCT review_id) FROM review)
+UNION ALL SELECT 'tip', 'orphan_business', (SELECT count(*) FROM tip WHERE business_id NOT IN (SELECT business_id FROM business))
+UNION ALL SELECT 'tip', 'orphan_user', (SELECT count(*) FROM tip WHERE user_id NOT IN (SELECT user_id FROM reviewer))
+UNION ALL SELECT 'tip', 'repeated_row', (SELECT count(*) FROM tip) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tip))
+UNION ALL SELECT 'checkin', 'orphan_business', (SELECT count(*) FROM checkin WHERE business_id NOT IN (SELECT business_id FROM business))
+UNION ALL SELECT 'reviewer', 'dangling_friend', (SELECT count(*) FROM (SELECT unnest(string_split(friends, ', ')) AS f FROM reviewer)
+                                                  WHERE f <> 'None' AND f NOT IN (SELECT user_id FROM reviewer))
+UNION ALL SELECT 'weather', 'repeated_station_day', (SELECT count(*) - count(DISTINCT (STATION, DATE)) FROM weather)
+UNION ALL SELECT 'weather', 'bad_temperature', (SELECT count(*) FROM weather WHERE (TMAX IS NOT NULL AND try_cast(TMAX AS DOUBLE) IS NULL)
+                                                  OR (TMIN IS NOT NULL AND try_cast(TMIN AS DOUBLE) IS NULL) OR (TAVG IS NOT NULL AND try_cast(TAVG AS DOUBLE) IS NULL))
+UNION ALL SELECT 'weather', 'no_city', (SELECT count(*) FROM weather WHERE NOT coalesce(regexp_matches(NAME, '(?s)^(.+)INTERNATIONAL'), false))"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyrate.functions.casts import strict_timestamp_ntz, try_timestamp_ntz
 from skyrate.functions.text import words
 from skyrate.operators.versions import latest_per_key
+from skyrate.plans.reference_sql import CURRENT_REVIEWS
 from skyrate.sources.inputs import Inputs
 
 
@@ -268,3 +269,64 @@ def approx_distinct_reviewers_per_city(spark: SparkSession, input_dir: str, lg_c
     joined = sketches.join(business_cities(inputs.business), "business_id", "inner").where(F.col("city").isNotNull())
     merged = joined.groupBy("city").agg(F.hll_union_agg("sk", True).alias("sk"))
     return merged.select("city", F.hll_sketch_estimate("sk").alias("reviewer_estimate"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_CR = "WITH " + CURRENT_REVIEWS
+DEDUPE_REVIEWS_LATEST_SQL = _CR + " SELECT * FROM current_reviews"
+EXACT_DUPLICATE_REVIEWS_SQL = "SELECT *, count(*) AS copies FROM review GROUP BY ALL HAVING count(*) > 1"
+BUSINESS_REVIEW_SUMMARY_SQL = _CR + """
+SELECT business_id, count(*) AS review_count, count(stars) AS rated_count, avg(stars) AS avg_stars,
+       min(CAST(date AS TIMESTAMP)) AS first_review, max(CAST(date AS TIMESTAMP)) AS last_review
+FROM current_reviews GROUP BY 1"""
+BUSINESS_STAR_HISTOGRAM_SQL = _CR + """
+SELECT business_id, """ + ", ".join(f"count(*) FILTER (WHERE stars = {s}) AS stars_{s}" for s in range(1, 6)) + """,
+       count(*) FILTER (WHERE stars IS NULL) AS unrated
+FROM current_reviews GROUP BY 1"""
+BUSINESS_ROLLING_30_DAY_RATING_SQL = _CR + """,
+d AS (SELECT business_id, CAST(CAST(date AS TIMESTAMP) AS DATE) AS day, stars FROM current_reviews WHERE date IS NOT NULL),
+days AS (SELECT DISTINCT business_id, day FROM d)
+SELECT days.business_id, days.day, count(*) AS review_count, avg(d.stars) AS avg_stars
+FROM days JOIN d ON d.business_id = days.business_id AND d.day BETWEEN days.day - INTERVAL 29 DAY AND days.day
+GROUP BY 1, 2"""
+USER_REVIEW_GAPS_SQL = _CR + """,
+t AS (SELECT user_id, review_id, CAST(date AS TIMESTAMP) AS review_time FROM current_reviews WHERE date IS NOT NULL),
+p AS (SELECT *, lag(review_time) OVER (PARTITION BY user_id ORDER BY review_time, review_id) AS previous_time FROM t)
+SELECT user_id, review_id, review_time, previous_time, epoch(review_time - previous_time) / 86400.0 AS gap_days FROM p"""
+REVIEW_WORD_COUNTS_BY_STARS_SQL = _CR + """,
+w AS (SELECT DISTINCT review_id, stars, unnest(regexp_split_to_array(lower(text), '[^\\p{L}\\p{Nd}]+')) AS word
+      FROM current_reviews WHERE stars IS NOT NULL AND text IS NOT NULL),
+c AS (SELECT stars, word, count(*) AS review_count FROM w WHERE word <> '' GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY stars ORDER BY review_count DESC, word) AS INTEGER) AS rank FROM c)
+SELECT stars, rank, word, review_count FROM r WHERE rank <= 25"""
+CITY_MONTHLY_RATING_TREND_SQL = """
+SELECT b.city, CAST(date_trunc('month', CAST(r.date AS TIMESTAMP)) AS DATE) AS month, count(*) AS review_count, avg(r.stars) AS avg_stars
+FROM review r JOIN business b ON r.business_id = b.business_id
+WHERE b.city IS NOT NULL AND r.date IS NOT NULL GROUP BY 1, 2"""
+TOP_BUSINESSES_PER_CITY_SQL = _CR + """,
+c AS (SELECT business_id, count(*) AS review_count FROM current_reviews GROUP BY 1),
+k AS (SELECT b.city, c.business_id, b.name, c.review_count FROM c JOIN business b ON b.business_id = c.business_id WHERE b.city IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY review_count DESC, business_id) AS INTEGER) AS rank FROM k)
+SELECT city, rank, business_id, name, review_count FROM r WHERE rank <= 10"""
+BUSINESS_STARS_RECONCILIATION_SQL = _CR + """,
+a AS (SELECT business_id, count(*) AS n, avg(stars) AS m FROM current_reviews GROUP BY 1)
+SELECT b.business_id, b.stars AS listed_stars, floor(a.m * 2 + 0.5) / 2 AS computed_stars, b.review_count AS listed_review_count,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS actual_review_count, b.stars = floor(a.m * 2 + 0.5) / 2 AS stars_match
+FROM business b LEFT JOIN a ON a.business_id = b.business_id"""
+USER_REVIEW_COUNT_RECONCILIATION_SQL = _CR + """,
+a AS (SELECT user_id, count(*) AS n, avg(stars) AS m FROM current_reviews GROUP BY 1)
+SELECT u.user_id, u.review_count AS listed_review_count, CAST(coalesce(a.n, 0) AS BIGINT) AS actual_review_count,
+       u.average_stars AS listed_average_stars, a.m AS actual_average_stars
+FROM reviewer u LEFT JOIN a ON a.user_id = u.user_id"""
+REVIEWER_ACTIVITY_SUMMARY_SQL = _CR + """,
+r AS (SELECT user_id, count(*) AS n, avg(stars) AS m FROM current_reviews GROUP BY 1),
+t AS (SELECT user_id, count(*) AS n FROM tip GROUP BY 1),
+ids AS (SELECT user_id FROM r UNION SELECT user_id FROM t)
+SELECT ids.user_id, CAST(coalesce(r.n, 0) AS BIGINT) AS review_count, CAST(coalesce(t.n, 0) AS BIGINT) AS tip_count,
+       r.m AS avg_review_stars, ids.user_id IN (SELECT user_id FROM reviewer) AS known_user
+FROM ids LEFT JOIN r ON r.user_id = ids.user_id LEFT JOIN t ON t.user_id = ids.user_id"""
+USER_COHORT_ACTIVITY_SQL = _CR + """
+SELECT CAST(year(CAST(u.member_since AS TIMESTAMP)) AS INTEGER) AS cohort_year, CAST(year(CAST(c.date AS TIMESTAMP)) AS INTEGER) AS activity_year,
+       count(DISTINCT c.user_id) AS active_users, count(*) AS review_count
+FROM current_reviews c JOIN reviewer u ON u.user_id = c.user_id
+WHERE c.date IS NOT NULL AND u.member_since IS NOT NULL GROUP BY 1, 2"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skyrate.functions.keys import concat_hash_key
 from skyrate.operators.reshape import delimited_to_rows, flatten_structs, struct_to_rows
-from skyrate.sources.inputs import Inputs
+from skyrate.plans.reference_sql import ATTRIBUTE_ROWS, HOURS_ROWS
+from skyrate.sources.inputs import ATTRIBUTE_FIELDS, HOURS_FIELDS, Inputs
 
 LIST_SEPARATOR = ", "
 ELITE_SEPARATOR = ","
@@ -134,3 +135,23 @@ def stg_user_elite_years(spark: SparkSession, input_dir: str) -> DataFrame:
 def stg_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weather export as read, all text."""
     return Inputs(spark, input_dir).weather
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+
+STG_BUSINESS_SQL = (
+    "SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, is_open, categories, "
+    + ", ".join([f"attributes.{f} AS attributes_{f}" for f in ATTRIBUTE_FIELDS] + [f"hours.{f} AS hours_{f}" for f in HOURS_FIELDS])
+    + " FROM business"
+)
+STG_BUSINESS_ATTRIBUTES_SQL = f"SELECT business_id, x.name AS name, x.value AS value FROM (SELECT business_id, unnest([{ATTRIBUTE_ROWS}]) AS x FROM business)"
+STG_BUSINESS_HOURS_SQL = f"SELECT business_id, x.name AS name, x.value AS value FROM (SELECT business_id, unnest([{HOURS_ROWS}]) AS x FROM business)"
+STG_BUSINESS_CATEGORY_SQL = "SELECT business_id, unnest(string_split(categories, ', ')) AS value FROM business"
+STG_CHECKIN_SQL = "SELECT md5(business_id || date) AS checkin_id, business_id, date AS dates FROM checkin"
+STG_CHECKIN_DETAILS_SQL = "SELECT md5(business_id || date) AS checkin_id, unnest(string_split(date, ', ')) AS value FROM checkin"
+STG_REVIEW_SQL = "SELECT * FROM review"
+STG_TIP_SQL = "SELECT * FROM tip"
+STG_USER_SQL = "SELECT * FROM reviewer"
+STG_USER_FRIENDS_SQL = "SELECT user_id, unnest(string_split(friends, ', ')) AS value FROM reviewer"
+STG_USER_ELITE_YEARS_SQL = "SELECT user_id, unnest(string_split(elite, ',')) AS value FROM reviewer"
+STG_WEATHER_SQL = "SELECT * FROM weather"

@@ -10,6 +10,7 @@ from skyrate.functions.text import city_from_station, station_has_city
 from skyrate.operators.relational import join_left_expand, join_left_lookup
 from skyrate.operators.reshape import unpivot_columns
 from skyrate.plans import clean, staging
+from skyrate.plans.reference_sql import station_city
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
 
 
@@ -110,3 +111,22 @@ def dim_weather(spark: SparkSession, input_dir: str) -> DataFrame:
 def fact_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """Review fact with the business city and review day."""
     return fact_reviews_from(Inputs(spark, input_dir))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+DIM_BUSINESS_SQL = f"""
+WITH b AS ({clean.CLEAN_BUSINESS_SQL}), c AS ({clean.CLEAN_BUSINESS_CATEGORY_SQL})
+SELECT b.business_id, b.name, c.category_name AS business_category, b.address, b.city, b.state, b.postal_code,
+       b.stars, b.review_count, b.is_open
+FROM b LEFT JOIN c ON b.business_id = c.business_id"""
+DIM_USERS_SQL = f"SELECT user_id, member_since, name, average_stars, review_count FROM ({clean.CLEAN_USER_SQL})"
+DIM_WEATHER_SQL = " UNION ALL ".join(
+    f"SELECT STATION AS station_id, NAME AS station_name, {station_city('NAME')} AS city, CAST(DATE AS DATE) AS date_observed, "
+    f"'{name}' AS weather_type, coalesce(CAST(trim({code}) AS BOOLEAN), false) AS weather_value "
+    f"FROM weather WHERE regexp_matches(NAME, '(?s)^(.+)INTERNATIONAL')"
+    for code, name in WEATHER_TYPES
+)
+FACT_REVIEWS_SQL = """
+SELECT r.review_id, r.business_id, r.user_id, b.city, r.stars AS review_star, r.text AS review_text,
+       CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS review_date, CAST(r.date AS TIMESTAMP) AS review_timestamp
+FROM review r LEFT JOIN business b ON r.business_id = b.business_id"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyrate.functions.casts import flag_seen, strict_date, strict_timestamp_ntz
 from skyrate.functions.text import city_from_station, normalise_city, station_has_city
+from skyrate.plans.reference_sql import CITY_DAY_FLAGS, CURRENT_REVIEWS, UNPIVOT_FLAGS, normalised_city as normalised_city_sql, station_city
 from skyrate.plans.reviews import current_reviews
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
 
@@ -345,3 +346,106 @@ def nearest_station_per_business(spark: SparkSession, input_dir: str) -> DataFra
         "business_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
     )
     return nearest_station(businesses, stations)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+def _effect_sql(review_source: str, city_expr: str = "b.city", by_city: bool = False, weather_source: str = "weather") -> str:
+    keys = ("city, " if by_city else "") + "weather_type, weather_value"
+    flags = CITY_DAY_FLAGS.replace("FROM weather", f"FROM {weather_source}")
+    return f"""
+WITH {flags},
+r AS (SELECT r.stars, {city_expr} AS city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS day
+      FROM {review_source} r JOIN business b ON r.business_id = b.business_id
+      WHERE b.city IS NOT NULL AND r.date IS NOT NULL),
+rc AS (SELECT city, day, count(*) AS review_count, count(stars) AS rated_count, sum(stars) AS stars_sum FROM r GROUP BY 1, 2),
+joined AS (SELECT rc.*, {', '.join('f.' + n for n in TYPE_NAMES)} FROM rc JOIN city_day_flags f ON rc.city = f.city AND rc.day = f.day),
+long AS ({UNPIVOT_FLAGS})
+SELECT {keys}, CAST(sum(review_count) AS BIGINT) AS review_count, sum(stars_sum) / nullif(sum(rated_count), 0) AS avg_stars
+FROM long GROUP BY {keys}"""
+
+
+WEATHER_EFFECT_ON_REVIEWS_SQL = _effect_sql("review")
+WEATHER_EFFECT_BY_CITY_SQL = _effect_sql("review", by_city=True)
+WEATHER_EFFECT_NORMALISED_CITIES_SQL = _effect_sql("review", city_expr=normalised_city_sql("b.city"))
+WEATHER_EFFECT_CURRENT_REVIEWS_SQL = _effect_sql("current_reviews", weather_source="weather").replace(
+    "WITH ", "WITH " + CURRENT_REVIEWS + ",", 1
+)
+
+REVIEW_WEATHER_ENRICHED_SQL = f"""
+WITH {CITY_DAY_FLAGS}
+SELECT r.review_id, r.business_id, b.city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS review_date, r.stars AS review_star,
+       {', '.join('f.' + n for n in TYPE_NAMES)}
+FROM review r JOIN business b ON r.business_id = b.business_id
+JOIN city_day_flags f ON f.city = b.city AND f.day = CAST(CAST(r.date AS TIMESTAMP) AS DATE)"""
+
+_KEPT = f"""
+kept AS (SELECT STATION AS station_id, {station_city('NAME')} AS city, CAST(DATE AS DATE) AS day,
+                try_cast(TMAX AS DOUBLE) AS temp_max, try_cast(TMIN AS DOUBLE) AS temp_min,
+                {', '.join(f"coalesce(trim({c}) = '1', false) AS {n}" for c, n in WEATHER_TYPES)}
+         FROM weather WHERE regexp_matches(NAME, '(?s)^(.+)INTERNATIONAL'))"""
+
+TEMPERATURE_BAND_RATINGS_SQL = f"""
+WITH {_KEPT.strip()},
+sd AS (SELECT DISTINCT city, station_id, day, temp_max FROM kept),
+ct AS (SELECT city, day, avg(temp_max) AS t FROM sd GROUP BY 1, 2 HAVING avg(temp_max) IS NOT NULL),
+r AS (SELECT r.stars, b.city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS day
+      FROM review r JOIN business b ON r.business_id = b.business_id WHERE b.city IS NOT NULL AND r.date IS NOT NULL)
+SELECT CAST(floor(ct.t / 10) * 10 AS INTEGER) AS band_start, count(*) AS review_count, avg(r.stars) AS avg_stars
+FROM r JOIN ct ON r.city = ct.city AND r.day = ct.day GROUP BY 1"""
+
+REVIEWS_WITHOUT_WEATHER_SQL = f"""
+WITH {_KEPT.strip()},
+sc AS (SELECT DISTINCT city FROM kept),
+obs AS (SELECT DISTINCT city, day FROM kept),
+r AS (SELECT r.business_id, b.business_id AS known, b.city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS day
+      FROM review r LEFT JOIN business b ON r.business_id = b.business_id)
+SELECT CASE WHEN known IS NULL THEN 'unknown_business' WHEN r.city IS NULL THEN 'null_city' WHEN r.day IS NULL THEN 'null_date'
+            WHEN NOT EXISTS (SELECT 1 FROM sc WHERE sc.city = r.city) THEN 'no_station_city'
+            WHEN NOT EXISTS (SELECT 1 FROM obs WHERE obs.city = r.city AND obs.day = r.day) THEN 'no_observation'
+            ELSE 'matched' END AS reason,
+       count(*) AS review_count
+FROM r GROUP BY 1"""
+
+CITY_STATION_MATCH_REPORT_SQL = f"""
+WITH {_KEPT.strip()},
+sc AS (SELECT city, count(DISTINCT station_id) AS n FROM kept GROUP BY 1),
+bc AS (SELECT city, count(*) AS business_count FROM business GROUP BY 1)
+SELECT bc.city, bc.business_count, CAST(coalesce(sc.n, 0) AS BIGINT) AS station_count, coalesce(sc.n, 0) > 0 AS matched
+FROM bc LEFT JOIN sc ON bc.city = sc.city"""
+
+CITY_DAILY_WEATHER_SQL = f"""
+WITH {_KEPT.strip()},
+d AS (SELECT DISTINCT * FROM kept)
+SELECT city, day, count(DISTINCT station_id) AS station_count, avg(temp_max) AS temp_max_avg, avg(temp_min) AS temp_min_avg,
+       {', '.join(f'bool_or({n}) AS {n}' for n in TYPE_NAMES)}
+FROM d GROUP BY 1, 2"""
+
+WEATHER_FLAG_MONTHLY_FREQUENCY_SQL = f"""
+WITH days AS ({CITY_DAILY_WEATHER_SQL}),
+long AS ({' UNION ALL '.join(f"SELECT city, CAST(date_trunc('month', day) AS DATE) AS month, '{n}' AS weather_type, {n} AS f FROM days" for n in TYPE_NAMES)})
+SELECT city, month, weather_type, count(*) AS days_observed, count(*) FILTER (WHERE f) AS days_flagged FROM long GROUP BY 1, 2, 3"""
+
+STATION_COVERAGE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT STATION AS station_id, CAST(DATE AS DATE) AS day FROM weather),
+g AS (SELECT station_id, day, datediff('day', lag(day) OVER (PARTITION BY station_id ORDER BY day), day) - 1 AS gap FROM d)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*) AS observed_days,
+       CAST(datediff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_days
+FROM g GROUP BY 1"""
+
+STATION_CITY_CATALOG_SQL = f"""
+SELECT STATION AS station_id, NAME AS station_name, {station_city('NAME')} AS city,
+       count(DISTINCT DATE) AS observation_days, min(CAST(DATE AS DATE)) AS first_day, max(CAST(DATE AS DATE)) AS last_day
+FROM weather GROUP BY STATION, NAME"""
+
+NEAREST_STATION_PER_BUSINESS_SQL = f"""
+WITH w AS (SELECT STATION AS station_id, DATE, LATITUDE, try_cast(LATITUDE AS DOUBLE) AS lat, try_cast(LONGITUDE AS DOUBLE) AS lon FROM weather),
+s AS (SELECT station_id, arg_min(lat, (DATE, LATITUDE)) AS lat, arg_min(lon, (DATE, LATITUDE)) AS lon
+      FROM w WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1),
+b AS (SELECT business_id, latitude AS lat, longitude AS lon FROM business WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT b.business_id, s.station_id,
+             2 * {EARTH_RADIUS_KM} * asin(sqrt(pow(sin(radians(s.lat - b.lat) / 2), 2)
+               + cos(radians(b.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - b.lon) / 2), 2))) AS distance_km
+      FROM b, s)
+SELECT business_id, arg_min(station_id, (distance_km, station_id)) AS station_id, min(distance_km) AS distance_km
+FROM d GROUP BY 1"""
