@@ -21,7 +21,7 @@ from skyrate.session import run_folder
 from skyrate.sources.csv_export import read_csv_export, write_csv_gzip
 from skyrate.sources.inputs import SCHEMAS, Inputs
 from skyrate.sources.jdbc import read_jdbc, write_jdbc
-from skyrate.sources.tables import read_table, validate, write_table
+from skyrate.sources.tables import read_table, validate_all, write_tables
 
 STAGING = "staging"
 CLEAN = "clean"
@@ -80,8 +80,7 @@ def check_inputs(spark: SparkSession, input_dir: str) -> None:
 def load_staging_into(spark: SparkSession, input_dir: str, root: str) -> list[tuple[str, int]]:
     """Read the six inputs with declared schemas and replace the twelve staging tables."""
     check_inputs(spark, input_dir)
-    tables = staging.staging_tables(Inputs(spark, input_dir))
-    return [(name, write_table(df, root, STAGING, name)) for name, df in tables.items()]
+    return write_tables(staging.staging_tables(Inputs(spark, input_dir)), root, STAGING)
 
 
 def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -109,12 +108,11 @@ def build_warehouse_from(spark: SparkSession, input_dir: str, root: str) -> list
         load_staging_into(spark, input_dir, root)
     stg = _staging_frames(spark, root)
     planned = clean.clean_tables(stg)
-    for df in list(planned.values()) + [star.build_dim_weather(clean.weather_typed(stg["stg_weather"]))]:
-        validate(df)
-    counts = [(name, write_table(planned[name], root, CLEAN, name)) for name in CLEAN_TABLES]
+    validate_all(list(planned.values()) + [star.build_dim_weather(clean.weather_typed(stg["stg_weather"]))])
+    counts = write_tables({name: planned[name] for name in CLEAN_TABLES}, root, CLEAN)
     stored = {name: read_table(spark, root, CLEAN, name) for name in CLEAN_TABLES}
     stars = star.star_tables(stored)
-    counts += [(name, write_table(stars[name], root, WAREHOUSE, name)) for name in STAR_TABLES]
+    counts += write_tables({name: stars[name] for name in STAR_TABLES}, root, WAREHOUSE)
     return counts
 
 
@@ -169,15 +167,33 @@ def export_feeds_csv(spark: SparkSession, input_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, schema)
 
 
+# Used when the caller names no database: an embedded Derby database that
+# lives inside this JVM only (no server, no port), handy on a laptop.
+LOCAL_JDBC_URL = "jdbc:derby:memory:skyrate;create=true"
+LOCAL_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
 def write_staging_jdbc(
     spark: SparkSession,
     input_dir: str,
-    url: str,
+    url: str | None = None,
     table: str = "stg_review",
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Replace a database table with the staged reviews over JDBC and read it back."""
+    """Replace a database table with the staged reviews over JDBC and read it back.
+
+    The URL comes from the argument, else the session setting
+    ``spark.skyrate.jdbc.url`` (with ``spark.skyrate.jdbc.driver``), else an
+    embedded in-process database. Credentials belong in ``properties``.
+    """
     props = dict(properties or {})
+    if url is None:
+        url = spark.conf.get("spark.skyrate.jdbc.url", None)
+        driver = spark.conf.get("spark.skyrate.jdbc.driver", None)
+        if url is None:
+            url, driver = LOCAL_JDBC_URL, LOCAL_JDBC_DRIVER
+        if driver:
+            props.setdefault("driver", driver)
     write_jdbc(Inputs(spark, input_dir).review, url, table, props, mode="overwrite")
     back = read_jdbc(spark, url, table, props)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["review"].fields])

@@ -19,6 +19,7 @@ from skyrate.functions.casts import flag_seen, strict_date, strict_timestamp_ntz
 from skyrate.functions.text import city_from_station, normalise_city, station_has_city
 from skyrate.plans.reference_sql import CITY_DAY_FLAGS, CURRENT_REVIEWS, UNPIVOT_FLAGS, normalised_city as normalised_city_sql, station_city
 from skyrate.plans.reviews import current_reviews
+from skyrate.session import shared_dir
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
 
 TYPE_NAMES = [name for _, name in WEATHER_TYPES]
@@ -287,7 +288,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))
 
 
-def nearest_station(businesses: DataFrame, stations: DataFrame, cell_sizes=(0.004, 0.016, 0.064, 0.256, 1.0, 2.0)) -> DataFrame:
+def nearest_station(businesses: DataFrame, stations: DataFrame, cell_sizes=(0.01, 0.04, 0.16, 0.64, 2.0)) -> DataFrame:
     """Nearest station per business by great-circle distance, without a cross join.
 
     Points are placed on the unit sphere and bucketed into cubes of side
@@ -296,17 +297,23 @@ def nearest_station(businesses: DataFrame, stations: DataFrame, cell_sizes=(0.00
     length, so a best match closer than that is certainly the nearest.
     Businesses not yet certain move on to the next, larger cube size; at
     side 2 the 27 cubes cover the whole sphere, so every business is
-    resolved. Each level is an equi-join on the cube id.
+    resolved. Each level is an equi-join on the cube id, and each level's
+    answers are checkpointed so later levels do not recompute earlier ones.
     """
-    b = businesses.select("business_id", "lat", "lon", *[v.alias(f"b{i}") for i, v in enumerate(_unit_vector(F.col("lat"), F.col("lon")))])
+    b = businesses.select(
+        "business_id", "lat", "lon", *[v.alias(f"b{i}") for i, v in enumerate(_unit_vector(F.col("lat"), F.col("lon")))]
+    )
     st = stations.select(
-        "station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
+        "station_id",
+        F.col("lat").alias("s_lat"),
+        F.col("lon").alias("s_lon"),
         *[v.alias(f"s{i}") for i, v in enumerate(_unit_vector(F.col("lat"), F.col("lon")))],
     )
     offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
     results = []
     pending = b
     for size in cell_sizes:
+        final = size >= 2.0
         cells = [F.floor(F.col(f"b{i}") / size).cast("long") for i in range(3)]
         probes = pending.select(
             "business_id", "lat", "lon", F.explode(offsets).alias("o"), *[c.alias(f"c{i}") for i, c in enumerate(cells)]
@@ -315,14 +322,19 @@ def nearest_station(businesses: DataFrame, stations: DataFrame, cell_sizes=(0.00
         cand = probes.join(keyed, ["k0", "k1", "k2"], "inner").select(
             "business_id", "station_id", haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")).alias("d")
         )
-        best = cand.groupBy("business_id").agg(F.min(F.struct("d", "station_id")).alias("m"))
         bound_km = 2 * EARTH_RADIUS_KM * math.asin(min(size / 2, 1.0))
-        final = size >= 2.0
-        sure = best if final else best.where(F.col("m.d") < bound_km)
-        results.append(sure.select("business_id", F.col("m.station_id").alias("station_id"), F.col("m.d").alias("distance_km")))
+        best = (
+            cand.groupBy("business_id")
+            .agg(F.min(F.struct("d", "station_id")).alias("m"))
+            .select("business_id", F.col("m.station_id").alias("station_id"), F.col("m.d").alias("distance_km"))
+        )
+        sure = (best if final else best.where(F.col("distance_km") < bound_km)).checkpoint(eager=True)
+        results.append(sure)
         if final:
             break
-        pending = pending.join(sure.select("business_id"), "business_id", "left_anti")
+        pending = pending.join(sure.select("business_id"), "business_id", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -331,6 +343,7 @@ def nearest_station(businesses: DataFrame, stations: DataFrame, cell_sizes=(0.00
 
 def nearest_station_per_business(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each business matched to its nearest weather station by haversine distance."""
+    shared_dir(spark)
     inputs = Inputs(spark, input_dir)
     raw = inputs.weather.select(
         F.col("STATION").alias("station_id"),

@@ -54,3 +54,26 @@ def validate(df: DataFrame) -> None:
     typed = [f.name for f in df.schema.fields if f.dataType.typeName() != "string"]
     target = df.select(*[f"`{c}`" for c in typed]) if typed else df.select()
     target.write.format("noop").mode("overwrite").save()
+
+
+def write_tables(frames: dict[str, DataFrame], root: str, layer: str, parallel: int = 4) -> list[tuple[str, int]]:
+    """Replace several independent tables of one layer, submitting up to ``parallel`` jobs at once.
+
+    Tables of one layer do not read each other, so their jobs can share the
+    cluster: small tables no longer leave executors idle while one writes.
+    Results come back in the order of ``frames``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda n: write_table(frames[n], root, layer, n), names))
+    return list(zip(names, counts))
+
+
+def validate_all(frames: list[DataFrame], parallel: int = 4) -> None:
+    """Run ``validate`` over several frames concurrently; any bad value raises."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(validate, frames))
