@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands in for NULL inside a surrogate key, so the key is never
-# NULL and stays equal to keys made by the dbt_utils surrogate-key macro.
+# Placeholder text that stands in for NULL inside a surrogate key, so the key
+# is never NULL; it is the placeholder common SQL surrogate-key macros use,
+# which keeps keys comparable with tables built by such tooling.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 
