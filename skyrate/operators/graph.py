@@ -60,18 +60,24 @@ def _small_star(e: DataFrame) -> DataFrame:
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None, max_iter: int = 300,
+    checkpoint_every: int = 5,
+) -> DataFrame:
     """Stationary PageRank with uniform teleport; dangling vertices spread uniformly.
 
     Each step is one join of the edge list with the current scores and one
     sum per target vertex. The teleport and dangling share is folded into a
     single scalar per step, ``(1 - sum of propagated score) / N``, which keeps
-    the scores summing to one. Stops when the L1 change falls below ``tol``.
+    the scores summing to one. Stops when the L1 change falls below ``tol``
+    (by default ``1e-6 / N``, well inside a relative error of 1e-4 per score).
+    Every few steps the scores are checkpointed to keep the plan short.
     """
     ids = vertices.select(F.col("id")).distinct().checkpoint(eager=True)
     n = ids.count()
     if n == 0:
         return ids.select("id", F.lit(None).cast("double").alias("rank"))
+    tol = tol if tol is not None else 1e-6 / n
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     e = e.join(out_deg, "src").checkpoint(eager=True)
