@@ -103,6 +103,53 @@ def summarise_effect(city_reviews: DataFrame, flags: DataFrame, by_city: bool =
     return totals.select(*keys, F.col("review_count").cast("bigint"), _average("stars_sum", "rated_count").alias("avg_stars"))
 
 
+def weather_effect_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The weather effect per business category (each review once per distinct category).
+
+    Reviews are reduced to (business, day) first; the category fan-out then
+    multiplies per-business-day totals, not review rows.
+    """
+    inputs = Inputs(spark, input_dir)
+    days = review_days(inputs.review).where(F.col("day").isNotNull())
+    business = inputs.business.where(F.col("city").isNotNull()).select("business_id", "city", "categories")
+    cats = business.select(
+        "business_id", "city", F.explode(F.array_distinct(F.split(F.col("categories"), r"\Q, \E", -1))).alias("category")
+    )
+    per_cat = (
+        days.join(cats, "business_id", "inner")
+        .groupBy("category", "city", "day")
+        .agg(F.sum("review_count").alias("review_count"), F.sum("rated_count").alias("rated_count"), F.sum("stars_sum").alias("stars_sum"))
+    )
+    joined = per_cat.join(city_day_flags(inputs.weather), ["city", "day"], "inner")
+    long = joined.unpivot(["category", "review_count", "rated_count", "stars_sum"], TYPE_NAMES, "weather_type", "weather_value")
+    totals = long.groupBy("category", "weather_type", "weather_value").agg(
+        F.sum("review_count").alias("review_count"), F.sum("rated_count").alias("rated_count"), F.sum("stars_sum").alias("stars_sum")
+    )
+    return totals.select(
+        "category", "weather_type", "weather_value", F.col("review_count").cast("bigint"),
+        _average("stars_sum", "rated_count").alias("avg_stars"),
+    )
+
+
+def weather_review_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Does weather change how many reviews are written? Reviews per observed city-day.
+
+    Every observed city-day of a station city counts, including days with no
+    review (as zero), so the mean is over days, not over reviews. One row
+    per (weather_type, weather_value): city_days, review_count and
+    reviews_per_city_day.
+    """
+    inputs = Inputs(spark, input_dir)
+    flags = city_day_flags(inputs.weather)
+    counts = review_city_days(inputs.review, inputs.business).select("city", "day", "review_count")
+    days = flags.join(counts, ["city", "day"], "left").fillna(0, ["review_count"])
+    long = days.unpivot(["review_count"], TYPE_NAMES, "weather_type", "weather_value")
+    totals = long.groupBy("weather_type", "weather_value").agg(
+        F.count(F.lit(1)).alias("city_days"), F.sum("review_count").cast("bigint").alias("review_count")
+    )
+    return totals.select("weather_type", "weather_value", "city_days", "review_count", (F.col("review_count") / F.col("city_days")).alias("reviews_per_city_day"))
+
+
 def weather_effect_on_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """Review count and average stars per weather type and flag value (at most 20 rows)."""
     inputs = Inputs(spark, input_dir)
@@ -462,3 +509,24 @@ d AS (SELECT b.business_id, s.station_id,
       FROM b, s)
 SELECT business_id, arg_min(station_id, (distance_km, station_id)) AS station_id, min(distance_km) AS distance_km
 FROM d GROUP BY 1"""
+
+WEATHER_EFFECT_BY_CATEGORY_SQL = f"""
+WITH {CITY_DAY_FLAGS},
+cats AS (SELECT DISTINCT business_id, city, unnest(string_split(categories, ', ')) AS category FROM business WHERE city IS NOT NULL),
+r AS (SELECT r.stars, c.category, c.city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS day
+      FROM review r JOIN cats c ON r.business_id = c.business_id WHERE r.date IS NOT NULL),
+rc AS (SELECT category, city, day, count(*) AS review_count, count(stars) AS rated_count, sum(stars) AS stars_sum FROM r GROUP BY 1, 2, 3),
+joined AS (SELECT rc.*, {', '.join('f.' + n for n in TYPE_NAMES)} FROM rc JOIN city_day_flags f ON rc.city = f.city AND rc.day = f.day),
+long AS ({UNPIVOT_FLAGS.replace('SELECT city,', 'SELECT category,')})
+SELECT category, weather_type, weather_value, CAST(sum(review_count) AS BIGINT) AS review_count, sum(stars_sum) / nullif(sum(rated_count), 0) AS avg_stars
+FROM long GROUP BY 1, 2, 3"""
+
+WEATHER_REVIEW_VOLUME_SQL = f"""
+WITH {CITY_DAY_FLAGS},
+rc AS (SELECT b.city, CAST(CAST(r.date AS TIMESTAMP) AS DATE) AS day, count(*) AS n
+       FROM review r JOIN business b ON r.business_id = b.business_id WHERE b.city IS NOT NULL AND r.date IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT f.*, coalesce(rc.n, 0) AS review_count FROM city_day_flags f LEFT JOIN rc ON rc.city = f.city AND rc.day = f.day),
+long AS ({' UNION ALL '.join(f"SELECT '{n}' AS weather_type, {n} AS weather_value, review_count FROM d" for n in TYPE_NAMES)})
+SELECT weather_type, weather_value, count(*) AS city_days, CAST(sum(review_count) AS BIGINT) AS review_count,
+       sum(review_count) / count(*) AS reviews_per_city_day
+FROM long GROUP BY 1, 2"""

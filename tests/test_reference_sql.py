@@ -36,6 +36,8 @@ CASES = [
     ("fact_reviews", star.fact_reviews, star.FACT_REVIEWS_SQL),
     ("weather_effect_on_reviews", weather.weather_effect_on_reviews, weather.WEATHER_EFFECT_ON_REVIEWS_SQL),
     ("weather_effect_by_city", weather.weather_effect_by_city, weather.WEATHER_EFFECT_BY_CITY_SQL),
+    ("weather_effect_by_category", weather.weather_effect_by_category, weather.WEATHER_EFFECT_BY_CATEGORY_SQL),
+    ("weather_review_volume", weather.weather_review_volume, weather.WEATHER_REVIEW_VOLUME_SQL),
     ("weather_effect_current_reviews", weather.weather_effect_current_reviews, weather.WEATHER_EFFECT_CURRENT_REVIEWS_SQL),
     ("weather_effect_normalised_cities", weather.weather_effect_normalised_cities, weather.WEATHER_EFFECT_NORMALISED_CITIES_SQL),
     ("review_weather_enriched", weather.review_weather_enriched, weather.REVIEW_WEATHER_ENRICHED_SQL),
