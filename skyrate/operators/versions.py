@@ -8,18 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Implemented as ``max`` over a struct of (order..., all columns), an
+    Implemented as ``max`` over a struct of (order..., remaining columns), an
     ordinary aggregate: each task keeps only its best row per key before the
     shuffle, so even a key that holds a third of all rows costs one row per
     partition in the exchange, and no group is ever collected into memory.
     NULLs sort lowest inside the struct, so a NULL order value always loses.
-    The trailing columns break any remaining tie deterministically.
+    Order entries given as column names are carried once (not again in the
+    payload), and ``columns`` limits the payload to what the caller needs;
+    the trailing payload columns break any remaining tie deterministically.
     """
-    columns = df.columns
-    ordering = [c.alias(f"_o{i}") for i, c in enumerate(order)]
-    payload = [F.col(f"`{c}`").alias(c) for c in columns]
-    best = df.groupBy(key).agg(F.max(F.struct(*ordering, F.struct(*payload).alias("_row"))).alias("_best"))
-    return best.select(*[F.col("_best._row").getField(c).alias(c) for c in columns])
+    wanted = list(columns) if columns is not None else df.columns
+    ordering, named = [], {}
+    for i, o in enumerate(order):
+        alias = f"_o{i}"
+        if isinstance(o, str):
+            named[o] = alias
+            ordering.append(F.col(f"`{o}`").alias(alias))
+        else:
+            ordering.append(o.alias(alias))
+    payload = [F.col(f"`{c}`").alias(c) for c in wanted if c not in named and c != key]
+    best = df.groupBy(key).agg(F.max(F.struct(*ordering, *payload)).alias("_best"))
+    out = []
+    for c in wanted:
+        if c == key:
+            out.append(F.col(key))
+        elif c in named:
+            out.append(F.col("_best").getField(named[c]).alias(c))
+        else:
+            out.append(F.col("_best").getField(c).alias(c))
+    return best.select(*out)

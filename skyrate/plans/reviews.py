@@ -19,18 +19,23 @@ from skyrate.plans.reference_sql import CURRENT_REVIEWS
 from skyrate.sources.inputs import Inputs
 
 
-def review_order(df: DataFrame | None = None) -> list[Column]:
+def review_order() -> list:
     """Winner rule for versions of one review id, most important first.
 
     Latest time (NULL or unparseable loses), then larger useful, larger
-    stars, larger text in binary order; NULLs lowest throughout.
+    stars, larger text in binary order; NULLs lowest throughout. Remaining
+    ties (rows equal in all four) are broken by the other columns.
     """
-    return [try_timestamp_ntz("date"), F.col("useful"), F.col("stars"), F.col("text")]
+    return [try_timestamp_ntz("date"), "useful", "stars", "text", "user_id", "business_id", "date", "funny", "cool"]
 
 
-def current_reviews(review: DataFrame) -> DataFrame:
-    """One current row per review_id: copies collapse, superseded edits drop."""
-    return latest_per_key(review, "review_id", review_order())
+def current_reviews(review: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per review_id: copies collapse, superseded edits drop.
+
+    ``columns`` names the columns the caller needs (default: all). The
+    winner is always chosen on the full rule.
+    """
+    return latest_per_key(review, "review_id", review_order(), columns)
 
 
 def _avg(sum_col: str, n_col: str) -> Column:
