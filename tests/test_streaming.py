@@ -85,3 +85,28 @@ def test_window_watermark_counts_are_within_batch(spark, sf0001):
     full = {(r[0], r[1]): r[2] for r in rows}
     for city, day, n in out.collect():
         assert n <= full[(city, day)]
+
+
+def test_watermark_drops_rows_later_than_the_delay(spark, tmp_path):
+    from fixture_data import write_fixture
+
+    from skyrate.sources.inputs import SCHEMAS
+
+    folder = write_fixture(spark)
+    feed = tmp_path / "feed"
+
+    def review(rid, day):
+        return (rid, "u1", "b1", f"2019-{day} 12:00:00", 4.0, "made-up review", 0, 0, 0)
+
+    first = [review(f"a{i}", f"02-{i:02d}") for i in range(1, 28)]
+    # The second file brings one review 40 days late and one only a day late.
+    second = [review("late", "01-05"), review("fresh", "02-26")]
+    spark.createDataFrame(first, SCHEMAS["review"]).coalesce(1).write.parquet(str(feed / "part0"))
+    work = str(tmp_path / "work")
+    jobs.stream_review_window_watermark(spark, folder, source=str(feed / "part*"), work_dir=work, delay="3 days")
+    spark.createDataFrame(second, SCHEMAS["review"]).coalesce(1).write.parquet(str(feed / "part1"))
+    out = jobs.stream_review_window_watermark(spark, folder, source=str(feed / "part*"), work_dir=work, delay="3 days")
+    got = {str(r.day): r.review_count for r in out.collect()}
+    assert "2019-01-05" not in got
+    assert got["2019-02-01"] == 1
+    assert all(n == 1 for d, n in got.items() if d != "2019-02-26")
