@@ -64,11 +64,16 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def check_inputs(spark: SparkSession, input_dir: str) -> None:
+def check_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> None:
     """Fail before any write when an input is missing or its stored types disagree.
 
-    Only the file listing and the parquet footers are read.
+    Only the file listing and the parquet footers are read. JSON and CSV
+    inputs are only listed; their declared schema is applied while reading.
     """
+    if fmt != "parquet":
+        for name in SCHEMAS:
+            spark.read.text(f"{input_dir.rstrip('/')}/{name}.{fmt}").limit(0).collect()
+        return
     for name, declared in SCHEMAS.items():
         stored = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet").schema
         have = {f.name: f.dataType for f in stored.fields}
@@ -77,10 +82,13 @@ def check_inputs(spark: SparkSession, input_dir: str) -> None:
                 raise ValueError(f"{name}.{f.name} is stored as {have[f.name].simpleString()}, expected {f.dataType.simpleString()}")
 
 
-def load_staging_into(spark: SparkSession, input_dir: str, root: str) -> list[tuple[str, int]]:
-    """Read the six inputs with declared schemas and replace the twelve staging tables."""
-    check_inputs(spark, input_dir)
-    return write_tables(staging.staging_tables(Inputs(spark, input_dir)), root, STAGING)
+def load_staging_into(spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet") -> list[tuple[str, int]]:
+    """Read the six inputs with declared schemas and replace the twelve staging tables.
+
+    ``fmt`` is the input format: parquet, json (JSON Lines) or csv.
+    """
+    check_inputs(spark, input_dir, fmt)
+    return write_tables(staging.staging_tables(Inputs(spark, input_dir, fmt)), root, STAGING)
 
 
 def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -151,15 +159,16 @@ def export_frames(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
-def export_feeds_csv(spark: SparkSession, input_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_feeds_csv(spark: SparkSession, input_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Export the five feeds as gzip ';'-separated CSV folders; existing folders are kept.
 
-    Returns one (dataset, row_count) row per folder, counted by reading the
-    folder back with the export settings.
+    The feeds are read in ``fmt`` (parquet, or json for JSON Lines as
+    delivered). Returns one (dataset, row_count) row per folder, counted by
+    reading the folder back with the export settings.
     """
     out_dir = (out_dir or run_folder(spark, "exports")).rstrip("/")
     rows = []
-    for name, df in export_frames(Inputs(spark, input_dir)).items():
+    for name, df in export_frames(Inputs(spark, input_dir, fmt)).items():
         path = f"{out_dir}/{name}"
         write_csv_gzip(df, path, mode="ignore")
         rows.append((name, read_csv_export(spark, path, df.schema).count()))

@@ -59,3 +59,19 @@ def test_load_and_build_counts(spark, sf0001, tmp_path):
     assert spark.table("dwh.fact_reviews").count() == n_review[0][0]
     again = {r.table_name: r.row_count for r in warehouse.rerun_warehouse(spark, sf0001, root).collect()}
     assert again == {**loaded, **built}
+
+
+def test_json_feeds_load_and_export(spark, tmp_path):
+    from fixture_data import write_fixture
+
+    from skyrate.sources.inputs import SCHEMAS
+
+    parquet_dir = write_fixture(spark)
+    json_dir = tmp_path / "json"
+    for name in SCHEMAS:
+        spark.read.parquet(f"{parquet_dir}/{name}.parquet").write.json(str(json_dir / f"{name}.json"))
+    root = str(tmp_path / "wh")
+    counts = {r[0]: r[1] for r in warehouse.load_staging_into(spark, str(json_dir), root, fmt="json")}
+    assert counts["stg_business_attributes"] == 30 and counts["stg_review"] == 6
+    exported = {r.dataset: r.row_count for r in warehouse.export_feeds_csv(spark, str(json_dir), str(tmp_path / "csv"), fmt="json").collect()}
+    assert exported == {"business": 3, "checkin": 2, "review": 6, "tip": 2, "user": 3}
