@@ -83,3 +83,14 @@ def repair_year(c) -> Column:
     """
     v = _col(c)
     return F.when(v == "", F.lit(None).cast("int")).when(v == "20", F.lit(2020)).otherwise(strict_int(v))
+
+
+def wall_clock_seconds(ntz) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a zone-less wall-clock time.
+
+    Computed from the date and the time of day, so differences between two
+    wall-clock times never depend on the session time zone (no hour is lost
+    or gained across a daylight-saving change).
+    """
+    t = _col(ntz)
+    return F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyrate.functions.casts import strict_timestamp_ntz, try_timestamp_ntz
+from skyrate.functions.casts import strict_timestamp_ntz, try_timestamp_ntz, wall_clock_seconds
 from skyrate.functions.text import words
 from skyrate.operators.versions import latest_per_key
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
@@ -124,7 +124,7 @@ def user_review_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
         "user_id", "review_id", strict_timestamp_ntz("date").alias("review_time")
     ).where(F.col("review_time").isNotNull())
     seq = previous_in_sequence(reviews, "user_id", "review_time", "review_id")
-    gap = (F.unix_seconds(F.col("review_time").cast("timestamp")) - F.unix_seconds(F.col("previous_time").cast("timestamp"))) / 86400.0
+    gap = (wall_clock_seconds("review_time") - wall_clock_seconds("previous_time")) / 86400.0
     return seq.select("user_id", "review_id", "review_time", "previous_time", gap.alias("gap_days"))
 
 

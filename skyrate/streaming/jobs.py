@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrate.functions.casts import strict_timestamp_ntz
+from skyrate.functions.casts import strict_timestamp_ntz, wall_clock_seconds
 from skyrate.functions.text import split_literal
 from skyrate.plans import clean, staging, star
 from skyrate.plans.upsert import KeyedReviewTable
@@ -64,8 +64,7 @@ def _event_time(ntz: Column) -> Column:
     Watermarks need TIMESTAMP; building the instant from the date and the
     seconds of day keeps day windows on wall-clock days in every session zone.
     """
-    seconds = F.unix_date(F.to_date(ntz)).cast("long") * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(wall_clock_seconds(ntz))
 
 
 def review_city_day_stream(reviews: DataFrame, business: DataFrame) -> DataFrame:

@@ -105,3 +105,20 @@ def test_bad_cast_fails_and_keeps_previous_build(spark, tmp_path):
     with pytest.raises(Exception):
         warehouse.build_warehouse(spark, bad, root).collect()
     assert spark.read.parquet(f"{root}/clean/clean_review").count() == before
+
+
+def test_review_gaps_ignore_session_zone(spark, tmp_path):
+    from fixture_data import write_fixture
+
+    from skyrate.plans import reviews
+
+    # Two made-up reviews on either side of a daylight-saving change.
+    rows = [("g1", "u1", "b1", "2019-03-10 01:00:00", 3.0, "x", 0, 0, 0), ("g2", "u1", "b1", "2019-03-10 05:00:00", 3.0, "y", 0, 0, 0)]
+    folder = write_fixture(spark, {"review": rows})
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        gaps = {r.review_id: r.gap_days for r in reviews.user_review_gaps(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert gaps == {"g1": None, "g2": 4 / 24}
