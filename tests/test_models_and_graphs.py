@@ -167,3 +167,25 @@ def test_length_quantiles_rank_error(spark, sf001, q, col):
         hi = n - 1 - lengths[::-1].index(value)
         target = q * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n
+
+
+def test_near_duplicates_with_many_identical_copies(spark):
+    from skyrate.operators.similarity import near_duplicate_pairs
+
+    # Made-up texts: one template copied under 40 ids, one edited copy, one unrelated text.
+    base = " ".join(f"word{i}" for i in range(40))
+    edited = base.replace("word20", "changed")
+    rows = [(f"c{i:02d}", base) for i in range(40)] + [("e", edited), ("z", " ".join(f"other{i}" for i in range(40))), ("n", None)]
+    docs = spark.createDataFrame(rows, "id string, text string")
+    got = {(r.id_a, r.id_b): r.similarity for r in near_duplicate_pairs(docs, "id", "text").collect()}
+    copies = [f"c{i:02d}" for i in range(40)]
+    want_within = {(a, b) for i, a in enumerate(copies) for b in copies[i + 1 :]}
+    assert want_within <= set(got) and all(got[p] == 1.0 for p in want_within)
+    _, sa = _shingle_set(base)
+    _, se = _shingle_set(edited)
+    sim = len(sa & se) / len(sa | se)
+    assert sim >= 0.8
+    for c in copies:
+        assert abs(got[(c, "e")] - sim) < 1e-12
+    assert not any("z" in p for p in got)
+    assert len(got) == len(want_within) + 40
