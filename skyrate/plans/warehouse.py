@@ -57,6 +57,10 @@ CLEAN_TABLES = [
 ]
 STAR_TABLES = ["dim_business", "dim_users", "dim_weather", "fact_reviews"]
 
+# Clean tables whose columns come from strict casts (times, days, numbers,
+# repaired years); the weather table is checked through its unsorted form.
+STRICT_CAST_TABLES = ["clean_checkin_details", "clean_review", "clean_tip", "clean_user", "clean_user_elite_years"]
+
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
@@ -116,7 +120,9 @@ def build_warehouse_from(spark: SparkSession, input_dir: str, root: str) -> list
         load_staging_into(spark, input_dir, root)
     stg = _staging_frames(spark, root)
     planned = clean.clean_tables(stg)
-    validate_all(list(planned.values()) + [star.build_dim_weather(clean.weather_typed(stg["stg_weather"]))])
+    typed_weather = clean.weather_typed(stg["stg_weather"])
+    checked = [planned[name] for name in STRICT_CAST_TABLES] + [typed_weather, star.build_dim_weather(typed_weather)]
+    validate_all(checked)
     counts = write_tables({name: planned[name] for name in CLEAN_TABLES}, root, CLEAN)
     stored = {name: read_table(spark, root, CLEAN, name) for name in CLEAN_TABLES}
     stars = star.star_tables(stored)
