@@ -105,3 +105,11 @@ u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
 t AS (SELECT x.a AS v FROM u x JOIN u y ON x.b = y.a JOIN u z ON y.b = z.a AND z.b = x.a WHERE x.b < y.b)
 SELECT r.user_id, CAST(count(t.v) AS BIGINT) AS triangle_count
 FROM (SELECT DISTINCT user_id FROM reviewer) r LEFT JOIN t ON t.v = r.user_id GROUP BY 1"""
+FRIEND_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES.strip()},
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+reach(id, label) AS (
+  SELECT user_id, user_id FROM reviewer
+  UNION
+  SELECT u.b, r.label FROM reach r JOIN u ON u.a = r.id)
+SELECT id AS user_id, min(label) AS component_id FROM reach GROUP BY 1"""

@@ -212,3 +212,21 @@ def write_staging_jdbc(
     write_jdbc(Inputs(spark, input_dir).review, url, table, props, mode="overwrite")
     back = read_jdbc(spark, url, table, props)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["review"].fields])
+
+
+# Reference SQL (DuckDB, over views named after the raw tables): the row
+# counts each job reports.
+def _count_sql(pairs: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in pairs)
+
+
+LOAD_STAGING_SQL = _count_sql([(name, getattr(staging, name.upper() + "_SQL")) for name in STAGING_TABLES])
+BUILD_WAREHOUSE_SQL = _count_sql(
+    [(name, getattr(clean, name.upper() + "_SQL")) for name in CLEAN_TABLES]
+    + [(name, getattr(star, name.upper() + "_SQL")) for name in STAR_TABLES]
+)
+WAREHOUSE_TABLE_COUNTS_SQL = LOAD_STAGING_SQL + " UNION ALL " + BUILD_WAREHOUSE_SQL
+EXPORT_FEEDS_CSV_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS row_count FROM {table}"
+    for name, table in [("business", "business"), ("checkin", "checkin"), ("review", "review"), ("tip", "tip"), ("user", "reviewer")]
+)

@@ -3,9 +3,13 @@
 import pytest
 from compare import assert_same_rows
 
-from skyrate.plans import businesses, clean, friends, quality, reviews, staging, star, weather
+from skyrate.plans import businesses, clean, friends, quality, reviews, staging, star, warehouse, weather
 
 CASES = [
+    ("load_staging", warehouse.load_staging, warehouse.LOAD_STAGING_SQL),
+    ("build_warehouse", warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
+    ("export_feeds_csv", warehouse.export_feeds_csv, warehouse.EXPORT_FEEDS_CSV_SQL),
+    ("friend_graph_components", friends.friend_graph_components, friends.FRIEND_GRAPH_COMPONENTS_SQL),
     ("stg_business", staging.stg_business, staging.STG_BUSINESS_SQL),
     ("stg_business_attributes", staging.stg_business_attributes, staging.STG_BUSINESS_ATTRIBUTES_SQL),
     ("stg_business_hours", staging.stg_business_hours, staging.STG_BUSINESS_HOURS_SQL),
