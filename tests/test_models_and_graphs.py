@@ -189,3 +189,42 @@ def test_near_duplicates_with_many_identical_copies(spark):
         assert abs(got[(c, "e")] - sim) < 1e-12
     assert not any("z" in p for p in got)
     assert len(got) == len(want_within) + 40
+
+
+def test_location_clusters_are_tight(spark, sf001):
+    rows = learning.business_location_clusters(spark, sf001).collect()
+    _, biz = duckdb_rows(sf001, "SELECT business_id FROM business WHERE latitude IS NOT NULL AND longitude IS NOT NULL")
+    assert sorted(r.business_id for r in rows) == sorted(b[0] for b in biz)
+    pts = np.array([[np.cos(np.radians(r.latitude)) * np.cos(np.radians(r.longitude)),
+                     np.cos(np.radians(r.latitude)) * np.sin(np.radians(r.longitude)),
+                     np.sin(np.radians(r.latitude))] for r in rows])
+    labels = np.array([r.cluster_id for r in rows])
+    assert labels.min() >= 0 and labels.max() < 12
+    within = np.mean([np.linalg.norm(p - pts[labels == c].mean(axis=0)) for p, c in zip(pts, labels)])
+    overall = np.mean(np.linalg.norm(pts - pts.mean(axis=0), axis=1))
+    assert within < 0.5 * overall
+
+
+def test_recommendations_skip_reviewed_businesses(spark, sf001):
+    rows = learning.business_recommendations(spark, sf001).collect()
+    _, reviewed = duckdb_rows(sf001, "WITH " + CURRENT_REVIEWS + " SELECT DISTINCT user_id, business_id FROM current_reviews WHERE stars IS NOT NULL")
+    seen = set(reviewed)
+    _, known = duckdb_rows(sf001, "SELECT business_id FROM business")
+    known = {k[0] for k in known}
+    assert rows
+    per_user = defaultdict(list)
+    for r in rows:
+        assert (r.user_id, r.business_id) not in seen
+        assert r.business_id in known
+        per_user[r.user_id].append(r.rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+
+
+def test_topic_model_tags_every_review_once(spark, sf0001):
+    rows = learning.review_topic_model(spark, sf0001).collect()
+    want = {r[0] for r in _current(sf0001) if r[2] is not None}
+    assert sorted(r.review_id for r in rows) == sorted(want)
+    themed = [r for r in rows if r.topic is not None]
+    assert len(themed) >= 0.9 * len(rows)
+    assert all(0 <= r.topic < 8 and 0.0 < r.topic_weight <= 1.0 + 1e-9 and len(r.topic_words) == 8 for r in themed)
+    assert all(r.topic_weight is None and r.topic_words is None for r in rows if r.topic is None)
