@@ -228,3 +228,12 @@ def test_topic_model_tags_every_review_once(spark, sf0001):
     assert len(themed) >= 0.9 * len(rows)
     assert all(0 <= r.topic < 8 and 0.0 < r.topic_weight <= 1.0 + 1e-9 and len(r.topic_words) == 8 for r in themed)
     assert all(r.topic_weight is None and r.topic_words is None for r in rows if r.topic is None)
+
+
+def test_recommendations_fill_the_list_for_heavy_reviewers(spark, sf001):
+    rows = learning.business_recommendations(spark, sf001).collect()
+    _, n_business = duckdb_rows(sf001, "WITH " + CURRENT_REVIEWS + " SELECT count(DISTINCT r.business_id) FROM current_reviews r JOIN business b ON b.business_id = r.business_id WHERE r.stars IS NOT NULL")
+    _, reviewed = duckdb_rows(sf001, "WITH " + CURRENT_REVIEWS + " SELECT r.user_id, count(DISTINCT r.business_id) FROM current_reviews r JOIN business b ON b.business_id = r.business_id WHERE r.stars IS NOT NULL GROUP BY 1")
+    per_user = Counter(r.user_id for r in rows)
+    for user, n in reviewed:
+        assert per_user[user] == min(10, n_business[0][0] - n)
