@@ -11,7 +11,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """A session with adaptive execution, UTC and ANSI casts.
 
     On a cluster, size ``spark.sql.shuffle.partitions`` to the data (for
-    example total shuffle bytes / 128 MB) and let AQE coalesce small ones.
+    example the largest stage's shuffle bytes / 128 MB) and let AQE coalesce
+    small partitions toward the 128 MB advisory size and split skewed ones.
+    Scans are cut into 128 MB splits. Streaming state lives in RocksDB, off
+    the JVM heap, with incremental checkpoints.
     """
     return (
         SparkSession.builder.master(master)
@@ -20,6 +23,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
+        .config("spark.sql.files.maxPartitionBytes", str(128 << 20))
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
