@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyrate.operators.relational import case_recode
+
 # Text shapes the feeds use: times 'yyyy-MM-dd HH:mm:ss', days 'yyyy-MM-dd'.
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
@@ -82,7 +84,7 @@ def repair_year(c) -> Column:
     '20,20'), anything else must be an integer ('19' stays 19).
     """
     v = _col(c)
-    return F.when(v == "", F.lit(None).cast("int")).when(v == "20", F.lit(2020)).otherwise(strict_int(v))
+    return case_recode(v, {"": None, "20": 2020}, strict_int(v)).cast("int")
 
 
 def wall_clock_seconds(ntz) -> Column:

@@ -48,3 +48,22 @@ def sort_nulls_last(df: DataFrame, col: str | Column) -> DataFrame:
     """Global ascending range-partitioned sort with NULLs last."""
     c = F.col(col) if isinstance(col, str) else col
     return df.orderBy(c.asc_nulls_last())
+
+
+def project_rename(df: DataFrame, columns: Sequence[tuple[str, str]] | dict[str, str]) -> DataFrame:
+    """Select, order and rename columns in one projection: ``[(old, new), ...]``."""
+    pairs = list(columns.items()) if isinstance(columns, dict) else list(columns)
+    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in pairs])
+
+
+def case_recode(col: Column, mapping: dict, default: Column | None = None) -> Column:
+    """Searched CASE over equality tests, first match wins; ``None`` maps to NULL.
+
+    Values not in ``mapping`` take ``default`` (the column itself when omitted).
+    """
+    out = None
+    for match, result in mapping.items():
+        value = F.lit(result)
+        out = F.when(col == match, value) if out is None else out.when(col == match, value)
+    fallback = col if default is None else default
+    return fallback if out is None else out.otherwise(fallback)

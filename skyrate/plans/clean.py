@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyrate.functions.casts import repair_year, strict_date, strict_double, strict_timestamp_ntz
 from skyrate.functions.keys import surrogate_key
 from skyrate.functions.text import clean_quoted_literal, number_to_text
-from skyrate.operators.relational import join_child_counts, sort_nulls_last
+from skyrate.operators.relational import join_child_counts, project_rename, sort_nulls_last
 from skyrate.plans import staging
 from skyrate.plans.reference_sql import quoted_literal
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
@@ -44,11 +44,11 @@ def build_clean_business_attributes(stg_attributes: DataFrame) -> DataFrame:
 
 
 def build_clean_business_hours(stg_hours: DataFrame) -> DataFrame:
-    return stg_hours.select("business_id", F.col("name").alias("day"), F.col("value").alias("hours"))
+    return project_rename(stg_hours, [("business_id", "business_id"), ("name", "day"), ("value", "hours")])
 
 
 def build_clean_business_category(stg_category: DataFrame) -> DataFrame:
-    return stg_category.select("business_id", F.col("value").alias("category_name"))
+    return project_rename(stg_category, [("business_id", "business_id"), ("value", "category_name")])
 
 
 def build_clean_checkin(stg_checkin: DataFrame, stg_details: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def build_clean_user(stg_user: DataFrame) -> DataFrame:
 
 
 def build_clean_user_friends(stg_friends: DataFrame) -> DataFrame:
-    return stg_friends.select("user_id", F.col("value").alias("friend_id"))
+    return project_rename(stg_friends, [("user_id", "user_id"), ("value", "friend_id")])
 
 
 def build_clean_user_elite_years(stg_elite: DataFrame) -> DataFrame:
