@@ -101,12 +101,13 @@ def previous_in_sequence(events: DataFrame, key: str, time_col: str, tie_col: st
     """Add ``previous_time``: the time of the previous event of the same key.
 
     Events are ordered by (time, tie). To keep a key with a huge history out
-    of a single window partition, each key's timeline is cut into days: the
-    previous event inside the same day comes from a window over (key, day),
-    and the first event of a day takes the last time of the key's previous
-    active day, found with a window over one summary row per (key, day).
+    of a single window partition, each key's timeline is cut into hours: the
+    previous event inside the same hour comes from a window over (key, hour),
+    and the first event of an hour takes the last time of the key's previous
+    active hour, found with a window over one summary row per (key, hour),
+    at most 8,760 rows per key and year.
     """
-    chunked = events.withColumn("_chunk", F.to_date(F.col(time_col)))
+    chunked = events.withColumn("_chunk", F.date_trunc("hour", F.col(time_col)))
     in_day = Window.partitionBy(key, "_chunk").orderBy(F.col(time_col), F.col(tie_col))
     with_prev = chunked.withColumn("_prev_in_day", F.lag(time_col).over(in_day))
     chunk_last = chunked.groupBy(key, "_chunk").agg(F.max(time_col).alias("_last"))
