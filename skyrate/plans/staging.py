@@ -56,11 +56,16 @@ def user_elite_years(reviewer: DataFrame) -> DataFrame:
     return delimited_to_rows(reviewer, "user_id", "elite", ELITE_SEPARATOR)
 
 
-def staging_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """All twelve staging tables, keyed by table name, in load order."""
-    business = inputs.business
-    checkin = inputs.checkin
-    reviewer = inputs.reviewer
+def staging_tables(inputs: Inputs, shared: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All twelve staging tables, keyed by table name, in load order.
+
+    ``shared`` may hold already persisted business, checkin and reviewer
+    frames, which feed several tables each.
+    """
+    shared = shared or {}
+    business = shared.get("business", inputs.business)
+    checkin = shared.get("checkin", inputs.checkin)
+    reviewer = shared.get("reviewer", inputs.reviewer)
     return {
         "stg_business": business_flat(business),
         "stg_business_attributes": business_attributes(business),

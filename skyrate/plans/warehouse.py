@@ -13,6 +13,7 @@ application; a rerun over the folders of a stopped run simply replaces them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -92,7 +93,15 @@ def load_staging_into(spark: SparkSession, input_dir: str, root: str, fmt: str =
     ``fmt`` is the input format: parquet, json (JSON Lines) or csv.
     """
     check_inputs(spark, input_dir, fmt)
-    return write_tables(staging.staging_tables(Inputs(spark, input_dir, fmt)), root, STAGING)
+    inputs = Inputs(spark, input_dir, fmt)
+    # Business, check-in and user rows each feed several staging tables; keep
+    # them (memory, spilling to disk) so each is scanned once, then release.
+    shared = {name: getattr(inputs, name).persist(StorageLevel.MEMORY_AND_DISK) for name in ("business", "checkin", "reviewer")}
+    try:
+        return write_tables(staging.staging_tables(inputs, shared), root, STAGING)
+    finally:
+        for df in shared.values():
+            df.unpersist()
 
 
 def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
