@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrate.functions.casts import flag_seen, strict_date, strict_timestamp_ntz
-from skyrate.functions.text import city_from_station, normalise_city, station_has_city
+from skyrate.functions.text import city_from_station, normalise_city, split_literal, station_has_city
 from skyrate.plans.reference_sql import CITY_DAY_FLAGS, CURRENT_REVIEWS, UNPIVOT_FLAGS, normalised_city as normalised_city_sql, station_city
 from skyrate.plans.reviews import current_reviews
 from skyrate.session import shared_dir
@@ -113,7 +113,7 @@ def weather_effect_by_category(spark: SparkSession, input_dir: str) -> DataFrame
     days = review_days(inputs.review).where(F.col("day").isNotNull())
     business = inputs.business.where(F.col("city").isNotNull()).select("business_id", "city", "categories")
     cats = business.select(
-        "business_id", "city", F.explode(F.array_distinct(F.split(F.col("categories"), r"\Q, \E", -1))).alias("category")
+        "business_id", "city", F.explode(F.array_distinct(split_literal(F.col("categories"), ", "))).alias("category")
     )
     per_cat = (
         days.join(cats, "business_id", "inner")
@@ -150,6 +150,37 @@ def weather_review_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals.select("weather_type", "weather_value", "city_days", "review_count", (F.col("review_count") / F.col("city_days")).alias("reviews_per_city_day"))
 
 
+def weather_checkin_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Do people check in less in bad weather? Check-ins per observed city-day.
+
+    Check-in times are counted per (business, day) inside each task, looked
+    up to the business city, and spread over every observed city-day of a
+    station city (days without check-ins count as zero). One row per
+    (weather_type, weather_value): city_days, checkin_count and
+    checkins_per_city_day.
+    """
+    inputs = Inputs(spark, input_dir)
+    tokens = inputs.checkin.select("business_id", F.explode(split_literal(F.col("date"), ", ")).alias("t"))
+    per_business = tokens.groupBy("business_id", F.to_date(strict_timestamp_ntz("t")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_city = (
+        per_business.join(inputs.business.select("business_id", "city"), "business_id", "inner")
+        .where(F.col("city").isNotNull())
+        .groupBy("city", "day")
+        .agg(F.sum("n").alias("checkin_count"))
+    )
+    days = city_day_flags(inputs.weather).join(per_city, ["city", "day"], "left").fillna(0, ["checkin_count"])
+    long = days.unpivot(["checkin_count"], TYPE_NAMES, "weather_type", "weather_value")
+    totals = long.groupBy("weather_type", "weather_value").agg(
+        F.count(F.lit(1)).alias("city_days"), F.sum("checkin_count").cast("bigint").alias("checkin_count")
+    )
+    return totals.select(
+        "weather_type", "weather_value", "city_days", "checkin_count",
+        (F.col("checkin_count") / F.col("city_days")).alias("checkins_per_city_day"),
+    )
+
+
 def weather_effect_on_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """Review count and average stars per weather type and flag value (at most 20 rows)."""
     inputs = Inputs(spark, input_dir)
@@ -530,3 +561,13 @@ long AS ({' UNION ALL '.join(f"SELECT '{n}' AS weather_type, {n} AS weather_valu
 SELECT weather_type, weather_value, count(*) AS city_days, CAST(sum(review_count) AS BIGINT) AS review_count,
        sum(review_count) / count(*) AS reviews_per_city_day
 FROM long GROUP BY 1, 2"""
+
+WEATHER_CHECKIN_VOLUME_SQL = f"""
+WITH {CITY_DAY_FLAGS},
+t AS (SELECT business_id, CAST(CAST(unnest(string_split(date, ', ')) AS TIMESTAMP) AS DATE) AS day FROM checkin),
+cc AS (SELECT b.city, t.day, count(*) AS n FROM t JOIN business b ON b.business_id = t.business_id WHERE b.city IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT f.*, coalesce(cc.n, 0) AS checkin_count FROM city_day_flags f LEFT JOIN cc ON cc.city = f.city AND cc.day = f.day),
+long AS ({' UNION ALL '.join(f"SELECT '{n}' AS weather_type, {n} AS weather_value, checkin_count FROM d" for n in TYPE_NAMES)})
+SELECT weather_type, weather_value, count(*) AS city_days, CAST(sum(checkin_count) AS BIGINT) AS checkin_count,
+       sum(checkin_count) / count(*) AS checkins_per_city_day
+FROM long GROUP BY 1, 2"""

@@ -42,6 +42,7 @@ CASES = [
     ("weather_effect_by_city", weather.weather_effect_by_city, weather.WEATHER_EFFECT_BY_CITY_SQL),
     ("weather_effect_by_category", weather.weather_effect_by_category, weather.WEATHER_EFFECT_BY_CATEGORY_SQL),
     ("weather_review_volume", weather.weather_review_volume, weather.WEATHER_REVIEW_VOLUME_SQL),
+    ("weather_checkin_volume", weather.weather_checkin_volume, weather.WEATHER_CHECKIN_VOLUME_SQL),
     ("weather_effect_current_reviews", weather.weather_effect_current_reviews, weather.WEATHER_EFFECT_CURRENT_REVIEWS_SQL),
     ("weather_effect_normalised_cities", weather.weather_effect_normalised_cities, weather.WEATHER_EFFECT_NORMALISED_CITIES_SQL),
     ("review_weather_enriched", weather.review_weather_enriched, weather.REVIEW_WEATHER_ENRICHED_SQL),
