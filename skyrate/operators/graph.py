@@ -82,6 +82,7 @@ def pagerank(
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     e = e.join(out_deg, "src").checkpoint(eager=True)
     rank = ids.select("id", F.lit(1.0 / n).alias("rank"))
+    previous = ids.select("id", F.lit(0.0).alias("y"))
     for i in range(max_iter):
         contrib = (
             e.join(rank.withColumnRenamed("id", "src"), "src")
@@ -90,11 +91,13 @@ def pagerank(
         )
         propagated = ids.join(contrib, "id", "left").select("id", (damping * F.coalesce("c", F.lit(0.0))).alias("y"))
         propagated = propagated.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else propagated.cache()
-        total = propagated.agg(F.sum("y")).first()[0] or 0.0
-        new_rank = propagated.select("id", (F.col("y") + F.lit((1.0 - total) / n)).alias("rank"))
-        change = new_rank.join(rank.withColumnRenamed("rank", "old"), "id").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        rank = new_rank
-        if change is not None and change < tol:
+        # One action per step: the propagated total, and the L1 change of the
+        # propagated part, which bounds the change of the scores by twice itself.
+        stats = propagated.join(previous.withColumnRenamed("y", "y_old"), "id")
+        total, change = stats.agg(F.sum("y"), F.sum(F.abs(F.col("y") - F.col("y_old")))).first()
+        rank = propagated.select("id", (F.col("y") + F.lit((1.0 - (total or 0.0)) / n)).alias("rank"))
+        previous = propagated
+        if i > 0 and change is not None and 2 * change < tol:
             break
     return rank
 
