@@ -113,3 +113,18 @@ reach(id, label) AS (
   UNION
   SELECT u.b, r.label FROM reach r JOIN u ON u.a = r.id)
 SELECT id AS user_id, min(label) AS component_id FROM reach GROUP BY 1"""
+# Power iteration for 200 steps (error below 0.85^200 of the start).
+REVIEWER_INFLUENCE_RANK_SQL = f"""
+WITH RECURSIVE {_EDGES.strip()},
+u AS (SELECT DISTINCT user_id AS id FROM reviewer),
+deg AS (SELECT src, count(*) AS d FROM e GROUP BY 1),
+pr(it, id, r) AS (
+  SELECT 0, id, 1.0 / (SELECT count(*) FROM u) FROM u
+  UNION ALL
+  SELECT it + 1, id, y + (1 - sum(y) OVER ()) / (SELECT count(*) FROM u) FROM (
+    SELECT p.it, u.id, 0.85 * coalesce(c.c, 0) AS y
+    FROM u LEFT JOIN (SELECT e.dst, sum(pr.r / deg.d) AS c FROM pr JOIN e ON e.src = pr.id JOIN deg ON deg.src = pr.id GROUP BY 1) c
+         ON c.dst = u.id,
+         (SELECT max(it) AS it FROM pr) p)
+  WHERE it < 200)
+SELECT id AS user_id, r AS rank_score FROM pr WHERE it = 200"""

@@ -10,6 +10,7 @@ CASES = [
     ("build_warehouse", warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
     ("export_feeds_csv", warehouse.export_feeds_csv, warehouse.EXPORT_FEEDS_CSV_SQL),
     ("friend_graph_components", friends.friend_graph_components, friends.FRIEND_GRAPH_COMPONENTS_SQL),
+    ("reviewer_influence_rank", friends.reviewer_influence_rank, friends.REVIEWER_INFLUENCE_RANK_SQL),
     ("stg_business", staging.stg_business, staging.STG_BUSINESS_SQL),
     ("stg_business_attributes", staging.stg_business_attributes, staging.STG_BUSINESS_ATTRIBUTES_SQL),
     ("stg_business_hours", staging.stg_business_hours, staging.STG_BUSINESS_HOURS_SQL),
