@@ -1,0 +1 @@
+"""Column -> Column helpers built from native Spark expressions."""

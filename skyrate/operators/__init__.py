@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: reshaping, relational steps, versions, graphs, similarity."""
