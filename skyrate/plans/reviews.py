@@ -256,8 +256,10 @@ def user_cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     cohorts = inputs.reviewer.select("user_id", F.year(strict_timestamp_ntz("member_since")).alias("cohort_year"))
     joined = per_user_year.join(cohorts.where(F.col("cohort_year").isNotNull()), "user_id", "inner")
+    # One row per (user, activity year) after the pre-aggregate, and user ids
+    # are unique among users, so counting rows counts distinct active users.
     return joined.groupBy("cohort_year", "activity_year").agg(
-        F.count_distinct("user_id").alias("active_users"), F.sum("n").cast("bigint").alias("review_count")
+        F.count(F.lit(1)).alias("active_users"), F.sum("n").cast("bigint").alias("review_count")
     )
 
 
