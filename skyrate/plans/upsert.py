@@ -1,10 +1,15 @@
-"""A keyed review table kept current by merging batches.
+"""A keyed review table kept current by merging batches (merge-on-read).
 
-The table is a parquet folder partitioned by ``version``. A merge reads the
-newest version, keeps the winner per review_id among stored and incoming
-rows (the rule of ``current_reviews``), and appends the result as the next
-version. A version becomes visible only when its write commits, so a merge
-is all or nothing; merging the same batch again yields identical content.
+The table is a parquet folder partitioned by ``version`` and ``snapshot``
+(1 for a full snapshot, 0 for a delta).
+A merge writes only the rows that change the table: incoming rows that win
+(under the rule of ``current_reviews``) against the stored version of their
+review_id. Those rows form the next version, which becomes visible only when
+its write commits, so a merge is all or nothing and costs the size of the
+batch, not of the table. Reading takes the latest snapshot plus the deltas
+after it and keeps the winner per id; every ``compact_every`` deltas the
+current content is written once as a new snapshot. Merging a batch again
+finds nothing that wins and writes nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +22,14 @@ from skyrate.plans.reviews import current_reviews
 from skyrate.session import run_folder
 from skyrate.sources.inputs import REVIEW_SCHEMA, Inputs
 
+COLUMNS = REVIEW_SCHEMA.fieldNames()
+
 
 class KeyedReviewTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
         self.spark = spark
         self.path = path
+        self.compact_every = compact_every
 
     def _all(self) -> DataFrame | None:
         try:
@@ -29,26 +37,45 @@ class KeyedReviewTable:
         except Exception:
             return None
 
-    def latest_version(self) -> int:
+    def _versions(self) -> tuple[int, int]:
+        """(latest version, latest snapshot version); 0 when there is none."""
         df = self._all()
         if df is None:
-            return 0
-        v = df.agg(F.max("version")).first()[0]
-        return int(v or 0)
+            return 0, 0
+        row = df.agg(F.max("version"), F.max(F.when(F.col("snapshot") == 1, F.col("version")))).first()
+        return int(row[0] or 0), int(row[1] or 0)
 
-    def current(self) -> DataFrame:
-        v = self.latest_version()
-        if v == 0:
+    def _live_rows(self) -> DataFrame:
+        latest, snap = self._versions()
+        if latest == 0:
             return self.spark.createDataFrame([], REVIEW_SCHEMA)
-        return self._all().where(F.col("version") == v).drop("version")
+        rows = self._all()
+        return rows.where(F.col("version") >= snap).select(*COLUMNS)
+
+    def current(self) -> DataFrame:
+        """One current row per review_id."""
+        return current_reviews(self._live_rows())
+
+    def _append(self, rows: DataFrame, version: int, snapshot: bool) -> None:
+        out = rows.withColumn("version", F.lit(version)).withColumn("snapshot", F.lit(1 if snapshot else 0))
+        out.write.mode("append").partitionBy("version", "snapshot").parquet(self.path)
 
     def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of review rows; returns the new version number."""
-        stored = self.current()
-        incoming = batch.select(*REVIEW_SCHEMA.fieldNames())
-        merged = current_reviews(stored.unionByName(incoming))
-        version = self.latest_version() + 1
-        merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(self.path)
+        """Merge a batch of review rows; returns the version now current."""
+        latest, snap = self._versions()
+        incoming = batch.select(*COLUMNS)
+        keys = incoming.select("review_id").distinct()
+        stored = self._live_rows().join(keys, "review_id", "left_semi")
+        stored_current = current_reviews(stored)
+        winners = current_reviews(stored_current.unionByName(incoming))
+        changed = winners.exceptAll(stored_current).checkpoint(eager=True)
+        if changed.isEmpty():
+            return latest
+        version = latest + 1
+        self._append(changed, version, snapshot=latest == 0)
+        if version - max(snap, 1) >= self.compact_every:
+            self._append(self.current().checkpoint(eager=True), version + 1, snapshot=True)
+            version += 1
         return version
 
 

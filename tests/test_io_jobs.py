@@ -6,7 +6,9 @@ import tempfile
 from compare import assert_same_rows, duckdb_rows
 from fixture_data import write_fixture
 
-from skyrate.plans import staging, warehouse
+from pyspark.sql import functions as F
+
+from skyrate.plans import reviews, staging, warehouse
 from skyrate.sources.csv_export import read_csv_export
 from skyrate.sources.inputs import Inputs
 
@@ -75,3 +77,20 @@ def test_json_feeds_load_and_export(spark, tmp_path):
     assert counts["stg_business_attributes"] == 30 and counts["stg_review"] == 6
     exported = {r.dataset: r.row_count for r in warehouse.export_feeds_csv(spark, str(json_dir), str(tmp_path / "csv"), fmt="json").collect()}
     assert exported == {"business": 3, "checkin": 2, "review": 6, "tip": 2, "user": 3}
+
+
+def test_keyed_upsert_merges_only_changes_and_is_idempotent(spark, odd, tmp_path):
+    from skyrate.plans.upsert import KeyedReviewTable, review_batches
+
+    table = KeyedReviewTable(spark, str(tmp_path / "t"), compact_every=2)
+    first, second = review_batches(Inputs(spark, odd).review)
+    v1 = table.merge(first)
+    v2 = table.merge(second)
+    assert table.merge(second) == v2 and table.merge(first) == v2
+    assert v2 > v1
+    assert_same_rows(table.current(), odd, reviews.DEDUPE_REVIEWS_LATEST_SQL)
+    table.merge(Inputs(spark, odd).review.limit(50).withColumn("useful", F.col("useful") + 1000))
+    table.merge(Inputs(spark, odd).review.limit(5).withColumn("useful", F.col("useful") + 2000))
+    snapshots = spark.read.parquet(str(tmp_path / "t")).where("snapshot = 1").select("version").distinct().count()
+    assert snapshots >= 2
+    assert table.current().count() == table.current().select("review_id").distinct().count()
