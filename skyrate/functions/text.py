@@ -38,9 +38,9 @@ def clean_quoted_literal(c) -> Column:
     3. Anything else, NULL included, is returned unchanged.
     """
     v = _col(c)
-    n = F.char_length(v)
-    unicode_literal = v.startswith("u'") & v.endswith("'") & (n >= 3)
-    plain_literal = v.startswith("'") & v.endswith("'") & (n >= 2)
+    # Whole-string, case-sensitive LIKE tests; "u'%'" needs 3+ characters.
+    unicode_literal = v.like("u'%'")
+    plain_literal = v.like("'%'")
     inner = F.regexp_replace(v, r"(?s)^u'(.*)'$", "$1")
     return (
         F.when(unicode_literal, title_case(F.replace(inner, F.lit("plus"), F.lit("+"))))
