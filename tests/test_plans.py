@@ -42,3 +42,28 @@ def test_weather_effect_prunes_review_text(spark, sf0001):
     plan = _plan(weather.weather_effect_on_reviews(spark, sf0001))
     review_scan = [line for line in plan.splitlines() if "review.parquet" in line][0]
     assert "text" not in review_scan.split("ReadSchema")[1]
+
+
+def _aggregated_before_join(plan: str, table: str) -> bool:
+    """True when the scan of ``table`` meets an aggregate before its first join."""
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and f"{table}.parquet" in line)
+    joins = [i for i in range(scan) if "Join" in lines[i]]
+    assert joins, "expected a join above the scan"
+    return any("Aggregate" in lines[i] for i in range(joins[-1] + 1, scan))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        weather.weather_effect_on_reviews,
+        weather.temperature_band_ratings,
+        weather.reviews_without_weather,
+        reviews.approx_distinct_reviewers_per_city,
+        reviews.city_monthly_rating_trend,
+        businesses.category_review_ratings,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_reviews_are_reduced_before_the_business_join(spark, sf0001, job):
+    assert _aggregated_before_join(_plan(job(spark, sf0001)), "review")
