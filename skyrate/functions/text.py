@@ -81,14 +81,19 @@ def number_to_text(c, max_scale: int = 20) -> Column:
     ``36.0`` gives ``36``, ``-115.1700`` gives ``-115.17``. No exponent is
     used. The scale is the smallest number of fraction digits whose rounding
     casts back to the same double; all candidates are native expressions.
-    Values that do not fit ``decimal(38, 20)`` (or are not finite) fall back
-    to Spark's own text form.
+    Values below one get a second set of candidates with up to 37 fraction
+    digits, so magnitudes down to about 1e-20 stay plain. Values that fit
+    neither (or are not finite) fall back to Spark's own text form.
     """
     x = _col(c)
-    exact = x.try_cast("decimal(38,20)")
-    candidates = [
-        F.when(F.round(exact, s).cast("double") == x, F.round(exact, s).cast("string")) for s in range(0, max_scale + 1)
-    ]
+    wide = x.try_cast("decimal(38,20)")
+    fine = x.try_cast("decimal(38,37)")
+
+    def candidate(exact: Column, s: int) -> Column:
+        return F.when(F.round(exact, s).cast("double") == x, F.round(exact, s).cast("string"))
+
+    candidates = [candidate(wide, s) for s in range(0, max_scale + 1)]
+    candidates += [candidate(fine, s) for s in range(max_scale + 1, 38)]
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*candidates, x.cast("string")))
 
 

@@ -46,3 +46,30 @@ def test_struct_rows_are_rows_times_fields(spark, pairs, null_struct):
     rows = [(str(i), None if (null_struct and i == 0) else p) for i, p in enumerate(pairs)]
     df = spark.createDataFrame(rows, "id string, s struct<a: string, b: string>")
     assert struct_to_rows(df, "id", "s").count() == 2 * len(rows)
+
+
+def _plain_shortest(x: float) -> str:
+    """Python's shortest round-trip digits, written without an exponent or trailing zeros."""
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return "0" if text in ("-0", "") else text
+
+
+# Plain text is promised down to magnitudes of about 1e-20; smaller values
+# (down to subnormals) fall back to Spark's own text form.
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.floats(min_value=-180, max_value=180, allow_nan=False).filter(lambda v: v == 0 or abs(v) >= 1e-20),
+    st.integers(min_value=-180_000_000, max_value=180_000_000).map(lambda i: i / 1e6),
+), min_size=1, max_size=10))
+def test_number_to_text_is_shortest_plain_text(spark, values):
+    from skyrate.functions.text import number_to_text
+
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = [r[0] for r in df.select(number_to_text(F.col("v"))).collect()]
+    for x, text in zip(values, got):
+        assert "E" not in text and float(text) == x
+        assert text == _plain_shortest(x), (x, text)
