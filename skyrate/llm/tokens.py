@@ -13,6 +13,7 @@ Two kinds of cut keep every pre-token whole:
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from itertools import repeat
@@ -23,6 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_RUN = re.compile(r"(?<=\s) (?=\s|\Z)")
 
 
@@ -31,10 +33,29 @@ def read_spec(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def rank_encoder(spec: str):
+    """The quicker ``tiktoken`` encoder with the same ids, for a plain byte-level tokenizer; None for any other.
+
+    Byte-level vocabularies write bytes that cannot be printed as characters
+    from U+0100 on, in order.
+    """
+    import tiktoken
+
+    parsed = json.loads(spec)
+    split = parsed.get("pre_tokenizer") or {}
+    if parsed.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        return None
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
+    added = {t["content"] for t in parsed["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in added}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkEncoder:
-    """Encodes texts and remembers the ids of up to ``keep`` distinct chunks."""
+    """Encodes texts and remembers the ids of up to ``keep`` distinct chunks, the frequent ones longest."""
 
-    def __init__(self, spec: str, cut: str, keep: int = 1_200_000):
+    def __init__(self, spec: str, cut: str, keep: int = 400_000):
         from tokenizers import Tokenizer
 
         if cut not in ("words", "spaces"):
@@ -42,12 +63,20 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.quick = rank_encoder(spec) if cut == "spaces" else None
+        self.added = [t["content"] for t in json.loads(spec)["added_tokens"]]
         self.cut, self.keep = cut, keep
-        self._forget()
+        self.code: dict = {}
+        self.start, self.length, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
-        self.code: dict = {}
-        self.start, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Keep the third of the chunks that was used most."""
+        stay = np.sort(np.argsort(-self.uses, kind="stable")[: self.keep // 3])
+        chunks = list(self.code)
+        self.code = {chunks[c]: i for i, c in enumerate(stay.tolist())}
+        self.ids, self.length = gather(self.ids, self.start, self.length, stay)
+        self.start, self.uses = np.cumsum(self.length) - self.length, self.uses[stay] // 2
 
     def _chunks(self, text: str) -> list:
         """Chunks of a text. A tuple holds text to encode as it stands; other chunks of "spaces" lack their leading space."""
@@ -65,12 +94,16 @@ class ChunkEncoder:
         return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
     def _learn(self, chunks: list) -> None:
-        found = self.tokenizer.encode_batch_fast([self._text(c) for c in chunks], add_special_tokens=False)
-        lists = [e.ids for e in found]
+        texts = [self._text(c) for c in chunks]
+        # Both libraries class Latin characters alike; newer ones may differ between their Unicode versions.
+        plain = [self.quick is not None and not any(a in t for a in self.added) and max(t, default="") < "\u0250" for t in texts]
+        slow = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
+        lists = [self.quick.encode_ordinary(t) if p else next(slow).ids for t, p in zip(texts, plain)]
         length = np.fromiter(map(len, lists), np.int64, len(lists))
         self.code.update(zip(chunks, range(len(self.code), len(self.code) + len(chunks))))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
+        self.uses = np.concatenate([self.uses, np.zeros_like(length)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in lists for i in x), np.uint32, int(length.sum()))])
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +120,7 @@ class ChunkEncoder:
         if len(missing):
             self._learn(list(dict.fromkeys(chunks[i] for i in missing)))
             codes[missing] = np.fromiter((self.code[chunks[i]] for i in missing), np.int64, len(missing))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         ids, length = gather(self.ids, self.start, self.length, codes)
         total = np.concatenate([[0], np.cumsum(length)])[ends]
         return ids, np.diff(total)
