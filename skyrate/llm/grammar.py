@@ -1,7 +1,7 @@
 """Token archive compressed by a Re-Pair grammar.
 
-Documents are stored in ascending order of their id, in blocks of some
-million tokens. In each block the most frequent neighbouring pairs are
+Documents are stored in ascending order of their id, in blocks of about
+half a million tokens. In each block the most frequent neighbouring pairs are
 replaced by new symbols, again and again while that pays. A block holds its
 rules, the number of tokens each rule stands for, and the symbols that are
 left; no pair crosses the end of a document, so the lengths alone tell where
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from skyrate.llm.tokens import binary_rows, gather, token_ids
 from skyrate.session import run_folder
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 FIRST_RULE = 1 << 20  # symbols from here on are rules; token ids are smaller
 RULES_A_ROUND = 4096
+SLOT_BITS = 20  # pairs are counted in so many bits' worth of hash slots
 MIN_COUNT = 12  # a rarer pair saves less than its rule costs
 MIN_GAIN = 0.03  # of the symbols; a round that saves less is the last
 
@@ -32,28 +33,34 @@ def repair(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """Replace frequent pairs; ``last`` marks the symbol that ends a document.
 
     Returns the rules (left and right symbol of each), the symbols left over
-    and their ``last``. Every round counts all pairs and gives the most
-    frequent ones a rule each.
+    and their ``last``. Every round counts all pairs, by hash slot, and gives
+    the most frequent ones a rule each. Of pairs that share a slot one can get
+    a rule; the others wait for the next round.
     """
     symbols, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
     while len(symbols) > 1:
-        pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
-        found, counts = np.unique(pairs, return_counts=True)
-        counts[found < 0] = 0
-        if len(found) > RULES_A_ROUND:
-            top = np.sort(np.argpartition(-counts, RULES_A_ROUND)[:RULES_A_ROUND])
-            found, counts = found[top], counts[top]
-        found = found[counts >= MIN_COUNT]
-        if not len(found):
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        slot = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        slot[last[:-1]] = 1 << SLOT_BITS  # a place of their own, never chosen
+        owner = np.zeros((1 << SLOT_BITS) + 1, np.int64)
+        owner[slot] = pairs
+        same = owner[slot] == pairs
+        counts = np.bincount(slot[same], minlength=len(owner))[:-1]
+        top = np.flatnonzero(counts >= MIN_COUNT)
+        if len(top) > RULES_A_ROUND:
+            top = top[np.argpartition(-counts[top], RULES_A_ROUND)[:RULES_A_ROUND]]
+        if not len(top):
             break
-        rule = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
-        at = np.flatnonzero(found[rule] == pairs)
+        rule_of = np.full(len(owner), -1, np.int64)
+        rule_of[top] = np.arange(len(top))
+        rule = rule_of[slot]
+        at = np.flatnonzero((rule >= 0) & same)
         fresh = np.concatenate([[True], np.diff(at) > 1])  # of overlapping pairs every other one is taken
         run = at[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
         at = at[(at - run) % 2 == 0]
         symbols[at] = FIRST_RULE + len(rules) + rule[at]
         last[at] = last[at + 1]
-        rules = np.concatenate([rules, np.stack([found >> 32, found & 0xFFFFFFFF], axis=1)])
+        rules = np.concatenate([rules, np.stack([owner[top] >> 32, owner[top] & 0xFFFFFFFF], axis=1)])
         gain = len(at) / len(symbols)
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False

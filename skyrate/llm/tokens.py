@@ -55,7 +55,7 @@ def rank_encoder(spec: str):
 class ChunkEncoder:
     """Encodes texts and remembers the ids of up to ``keep`` distinct chunks, the frequent ones longest."""
 
-    def __init__(self, spec: str, cut: str, keep: int = 400_000):
+    def __init__(self, spec: str, cut: str, keep: int = 250_000):
         from tokenizers import Tokenizer
 
         if cut not in ("words", "spaces"):
@@ -142,7 +142,7 @@ def binary_rows(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.array([ids[a // 4 : b // 4].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slice batches so that the texts of each hold about ``max_bytes``; a longer text stays alone and whole."""
     for batch in batches:
         size = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), np.int64))
