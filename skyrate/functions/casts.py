@@ -14,6 +14,7 @@ from skyrate.operators.relational import case_recode
 
 # Text shapes the feeds use: times 'yyyy-MM-dd HH:mm:ss', days 'yyyy-MM-dd'.
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -51,10 +52,15 @@ def strict_date(c) -> Column:
     return _fail_unless(_col(c), try_date(c), "date")
 
 
+def try_double(c) -> Column:
+    """Decimal numbers as double, NULL for other text, also for ``NaN``, ``72F`` and hexadecimal, which a cast takes."""
+    v = _col(c)
+    return F.when(v.cast("string").rlike(NUMBER_SHAPE), v.try_cast("double"))
+
+
 def strict_double(c) -> Column:
     """Numeric text as double; non-numeric text fails the job."""
-    v = _col(c)
-    return _fail_unless(v, v.try_cast("double"), "double")
+    return _fail_unless(_col(c), try_double(c), "double")
 
 
 def strict_int(c) -> Column:

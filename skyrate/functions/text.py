@@ -82,8 +82,8 @@ def number_to_text(c, max_scale: int = 20) -> Column:
     used. The scale is the smallest number of fraction digits whose rounding
     casts back to the same double; all candidates are native expressions.
     Values below one get a second set of candidates with up to 37 fraction
-    digits, so magnitudes down to about 1e-20 stay plain. Values that fit
-    neither (or are not finite) fall back to Spark's own text form.
+    digits, so magnitudes down to about 1e-20 stay plain. For values that fit
+    neither the exponent of Spark's text form is written out in zeros.
     """
     x = _col(c)
     wide = x.try_cast("decimal(38,20)")
@@ -94,7 +94,18 @@ def number_to_text(c, max_scale: int = 20) -> Column:
 
     candidates = [candidate(wide, s) for s in range(0, max_scale + 1)]
     candidates += [candidate(fine, s) for s in range(max_scale + 1, 38)]
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*candidates, x.cast("string")))
+    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*candidates, _without_exponent(x.cast("string"))))
+
+
+def _without_exponent(text: Column) -> Column:
+    """``-1.25E20`` as ``-125000000000000000000``; text without an exponent stays."""
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, lead, rest, power = (F.regexp_extract(text, form, i) for i in range(1, 5))
+    power = power.try_cast("int")
+    digits = F.concat(lead, F.when(rest == "0", "").otherwise(rest))
+    large = F.concat(F.rpad(digits, power + 1, "0"), F.when(F.length(digits) > power + 1, F.concat(F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power >= 0, large).otherwise(small)))
 
 
 def words(c) -> Column:

@@ -22,7 +22,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected connected components; ``component`` is the smallest vertex id.
 
     Alternates the large-star and small-star rewrites of Kiveris et al.
@@ -31,7 +31,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     are cheap) joined back to the edge list. Rounds are checkpointed.
     """
     e = symmetric(edges).where(F.col("src") > F.col("dst")).select("src", "dst")
-    for i in range(max_rounds):
+    while True:
         before = e.checkpoint(eager=True)
         e = _small_star(_large_star(before)).checkpoint(eager=True)
         if _same_edges(before, e):
@@ -99,6 +99,8 @@ def pagerank(
         previous = propagated
         if i > 0 and change is not None and 2 * change < tol:
             break
+    else:
+        raise RuntimeError(f"the scores did not settle within {max_iter} steps")
     return rank
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrate.functions.casts import try_timestamp_ntz
+from skyrate.functions.casts import try_double, try_timestamp_ntz
 from skyrate.functions.text import split_literal, station_has_city
 from skyrate.session import run_folder
 from skyrate.sources.inputs import Inputs
@@ -70,7 +70,7 @@ def validate_raw_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     friend_part = _scalar(_orphans(tokens, "friend", reviewer, "user_id"), "dangling_friend")
 
     def not_number(c: str) -> Column:
-        return F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()
+        return F.col(c).isNotNull() & try_double(c).isNull()
 
     weather_part = weather.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct("STATION", "DATE"))).alias("repeated_station_day"),

@@ -1,19 +1,20 @@
 """A keyed review table kept current by merging batches (merge-on-read).
 
-The table is a parquet folder partitioned by ``version`` and ``snapshot``
-(1 for a full snapshot, 0 for a delta).
-A merge writes only the rows that change the table: incoming rows that win
-(under the rule of ``current_reviews``) against the stored version of their
-review_id. Those rows form the next version, which becomes visible only when
-its write commits, so a merge is all or nothing and costs the size of the
-batch, not of the table. Reading takes the latest snapshot plus the deltas
-after it and keeps the winner per id; every ``compact_every`` deltas the
-current content is written once as a new snapshot. Merging a batch again
-finds nothing that wins and writes nothing.
+A merge writes the batch's own winners (under the rule of ``current_reviews``)
+to a new folder and then publishes the folder with one row in the table's
+log. The log row is a single small file, so it appears whole or not at all,
+and readers only open folders that the log names: a write that was cut short
+is never seen. A merge costs the size of the batch. Reading takes the latest
+snapshot and the batches after it and keeps the winner per id. A batch that was merged before is
+recognised by its digest and not stored again. Every ``compact_every`` batches the current
+content is written as a new snapshot.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,59 +24,54 @@ from skyrate.session import run_folder
 from skyrate.sources.inputs import REVIEW_SCHEMA, Inputs
 
 COLUMNS = REVIEW_SCHEMA.fieldNames()
+LOG_SCHEMA = "version int, snapshot boolean, folder string, digest string"
 
 
 class KeyedReviewTable:
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.compact_every = compact_every
 
-    def _all(self) -> DataFrame | None:
+    def _log(self) -> list:
+        """Published folders in order of their version; none if the table doesn't exist. Other read errors are raised."""
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
-
-    def _versions(self) -> tuple[int, int]:
-        """(latest version, latest snapshot version); 0 when there is none."""
-        df = self._all()
-        if df is None:
-            return 0, 0
-        row = df.agg(F.max("version"), F.max(F.when(F.col("snapshot") == 1, F.col("version")))).first()
-        return int(row[0] or 0), int(row[1] or 0)
-
-    def _live_rows(self) -> DataFrame:
-        latest, snap = self._versions()
-        if latest == 0:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+            return sorted(log.collect(), key=lambda r: (r.version, r.snapshot))  # one row per merge
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def _publish(self, rows: DataFrame, version: int, snapshot: bool, digest: str | None = None) -> None:
+        folder = uuid4().hex
+        rows.write.parquet(f"{self.path}/data/{folder}")
+        entry = self.spark.createDataFrame([(version, snapshot, folder, digest)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def _live_rows(self, log: list) -> DataFrame:
+        if not log:
             return self.spark.createDataFrame([], REVIEW_SCHEMA)
-        rows = self._all()
-        return rows.where(F.col("version") >= snap).select(*COLUMNS)
+        first = max((i for i, r in enumerate(log) if r.snapshot), default=0)
+        return self.spark.read.schema(REVIEW_SCHEMA).parquet(*[f"{self.path}/data/{r.folder}" for r in log[first:]])
 
     def current(self) -> DataFrame:
         """One current row per review_id."""
-        return current_reviews(self._live_rows())
-
-    def _append(self, rows: DataFrame, version: int, snapshot: bool) -> None:
-        out = rows.withColumn("version", F.lit(version)).withColumn("snapshot", F.lit(1 if snapshot else 0))
-        out.write.mode("append").partitionBy("version", "snapshot").parquet(self.path)
+        return current_reviews(self._live_rows(self._log()))
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of review rows; returns the version now current."""
-        latest, snap = self._versions()
-        incoming = batch.select(*COLUMNS)
-        keys = incoming.select("review_id").distinct()
-        stored = self._live_rows().join(keys, "review_id", "left_semi")
-        stored_current = current_reviews(stored)
-        winners = current_reviews(stored_current.unionByName(incoming))
-        changed = winners.exceptAll(stored_current).checkpoint(eager=True)
-        if changed.isEmpty():
-            return latest
-        version = latest + 1
-        self._append(changed, version, snapshot=latest == 0)
-        if version - max(snap, 1) >= self.compact_every:
-            self._append(self.current().checkpoint(eager=True), version + 1, snapshot=True)
-            version += 1
+        log = self._log()
+        batch = batch.select(*COLUMNS)
+        hashed = F.xxhash64(*COLUMNS).cast("decimal(38,0)")
+        digest = str(tuple(batch.agg(F.count(F.lit(1)), F.sum(hashed), F.sum(hashed * hashed % 1_000_003)).first()))
+        if digest in {r.digest for r in log}:  # this batch is in the table already
+            return log[-1].version
+        version = log[-1].version + 1 if log else 1
+        self._publish(current_reviews(batch), version, snapshot=False, digest=digest)
+        since = version - max((r.version for r in log if r.snapshot), default=0)
+        if since >= self.compact_every:
+            self._publish(self.current(), version, snapshot=True)
         return version
 
 

@@ -14,15 +14,16 @@ application; a rerun over the folders of a stopped run simply replaces them.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyrate.plans import clean, staging, star
 from skyrate.session import run_folder
 from skyrate.sources.csv_export import read_csv_export, write_csv_gzip
-from skyrate.sources.inputs import SCHEMAS, Inputs
+from skyrate.sources.inputs import SCHEMAS, Inputs, format_of
 from skyrate.sources.jdbc import read_jdbc, write_jdbc
-from skyrate.sources.tables import read_table, validate_all, write_tables
+from skyrate.sources.tables import read_table, table_path, validate_all, write_tables
 
 STAGING = "staging"
 CLEAN = "clean"
@@ -69,39 +70,51 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def check_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> None:
+def check_inputs(spark: SparkSession, input_dir: str, fmt: str | dict[str, str] = "parquet") -> None:
     """Fail before any write when an input is missing or its stored types disagree.
 
     Only the file listing and the parquet footers are read. JSON and CSV
     inputs are only listed; their declared schema is applied while reading.
     """
-    if fmt != "parquet":
-        for name in SCHEMAS:
-            spark.read.text(f"{input_dir.rstrip('/')}/{name}.{fmt}").limit(0).collect()
-        return
     for name, declared in SCHEMAS.items():
+        kind = format_of(name, fmt)
+        if kind != "parquet":
+            spark.read.text(f"{input_dir.rstrip('/')}/{name}.{kind}").limit(0).collect()
+            continue
         stored = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet").schema
         have = {f.name: f.dataType for f in stored.fields}
         for f in declared.fields:
-            if f.name in have and have[f.name].simpleString() != f.dataType.simpleString():
+            if f.name not in have:
+                raise ValueError(f"{name} has no column {f.name}")
+            if have[f.name].simpleString() != f.dataType.simpleString():
                 raise ValueError(f"{name}.{f.name} is stored as {have[f.name].simpleString()}, expected {f.dataType.simpleString()}")
 
 
-def load_staging_into(spark: SparkSession, input_dir: str, root: str, fmt: str = "parquet") -> list[tuple[str, int]]:
+def load_staging_into(spark: SparkSession, input_dir: str, root: str, fmt: str | dict[str, str] = "parquet") -> list[tuple[str, int]]:
     """Read the six inputs with declared schemas and replace the twelve staging tables.
 
-    ``fmt`` is the input format: parquet, json (JSON Lines) or csv.
+    ``fmt`` is the input format: parquet, json (JSON Lines) or csv; or a
+    format per input, such as ``{"weather": "csv", "review": "json"}``, with
+    parquet for those not named. Staging counts as loaded once all of its
+    tables are.
     """
     check_inputs(spark, input_dir, fmt)
+    _mark_staging(spark, root, False)
     inputs = Inputs(spark, input_dir, fmt)
     # Business, check-in and user rows each feed several staging tables; keep
     # them (memory, spilling to disk) so each is scanned once, then release.
     shared = {name: getattr(inputs, name).persist(StorageLevel.MEMORY_AND_DISK) for name in ("business", "checkin", "reviewer")}
     try:
-        return write_tables(staging.staging_tables(inputs, shared), root, STAGING)
+        counts = write_tables(staging.staging_tables(inputs, shared), root, STAGING)
     finally:
         for df in shared.values():
             df.unpersist()
+    _mark_staging(spark, root, True)
+    return counts
+
+
+def _mark_staging(spark: SparkSession, root: str, loaded: bool) -> None:
+    spark.createDataFrame([(loaded,)], "loaded boolean").coalesce(1).write.mode("overwrite").parquet(table_path(root, STAGING, "load_state"))
 
 
 def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -109,11 +122,12 @@ def _staging_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _staging_present(spark: SparkSession, root: str) -> bool:
+    """Whether a load has finished; read errors other than a missing or unfinished mark are raised."""
     try:
-        for name in STAGING_TABLES:
-            read_table(spark, root, STAGING, name)
-        return True
-    except Exception:
+        return [r.loaded for r in read_table(spark, root, STAGING, "load_state").collect()] == [True]
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 

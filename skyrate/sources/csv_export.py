@@ -9,14 +9,18 @@ uses ``multiLine`` so values holding newlines or CRLF come back whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for NULL; no text has this control character, and the export fails if one equals the mark.
+NULL_MARK = "\u0001N"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ";",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
@@ -25,7 +29,12 @@ CSV_OPTIONS = {
 
 def write_csv_gzip(df: DataFrame, path: str, mode: str = "ignore") -> None:
     """Write ``df`` as gzip CSV. With ``mode='ignore'`` an existing folder is left untouched."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("compression", "gzip").option("quoteAll", "true").csv(path)
+    checked = {
+        f.name: F.when(F.col(f"`{f.name}`") == NULL_MARK, F.raise_error(F.lit(f"{f.name} holds the mark for NULL"))).otherwise(F.col(f"`{f.name}`"))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    df.withColumns(checked).write.mode(mode).options(**CSV_OPTIONS).option("compression", "gzip").option("quoteAll", "true").csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -117,21 +117,27 @@ def read_input(spark: SparkSession, input_dir: str, name: str, fmt: str = "parqu
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("multiLine", True).csv(path)
+        # Only free text holds line breaks; other files can be cut into splits.
+        raw = spark.read.option("header", True).option("multiLine", name != "weather").csv(path)
         return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def format_of(name: str, fmt: str | dict[str, str]) -> str:
+    """The format of one input, from one for all or one per input."""
+    return fmt if isinstance(fmt, str) else fmt.get(name, "parquet")
+
+
 class Inputs:
     """Lazy access to the six raw inputs of one folder."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, input_dir: str, fmt: str | dict[str, str] = "parquet"):
         self.spark = spark
         self.input_dir = input_dir
         self.fmt = fmt
 
     def _read(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.input_dir, name, self.fmt)
+        return read_input(self.spark, self.input_dir, name, format_of(name, self.fmt))
 
     @property
     def business(self) -> DataFrame:

@@ -22,8 +22,14 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 
 
 def register_table(spark: SparkSession, root: str, layer: str, name: str) -> None:
-    """(Re)attach the folder of a table to the catalog as an external table."""
+    """(Re)attach the folder of a table to the catalog as an external table.
+
+    Only an external table of that name is replaced, which leaves its files
+    alone. A managed table holds its own data, so it makes this fail.
+    """
     ensure_layer(spark, layer)
+    if spark.catalog.tableExists(f"{layer}.{name}") and spark.catalog.getTable(f"{layer}.{name}").tableType != "EXTERNAL":
+        raise ValueError(f"{layer}.{name} is a managed table; drop or rename it first")
     spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
     spark.catalog.createTable(f"{layer}.{name}", path=table_path(root, layer, name), source="parquet")
 

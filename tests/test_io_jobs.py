@@ -91,6 +91,6 @@ def test_keyed_upsert_merges_only_changes_and_is_idempotent(spark, odd, tmp_path
     assert_same_rows(table.current(), odd, reviews.DEDUPE_REVIEWS_LATEST_SQL)
     table.merge(Inputs(spark, odd).review.limit(50).withColumn("useful", F.col("useful") + 1000))
     table.merge(Inputs(spark, odd).review.limit(5).withColumn("useful", F.col("useful") + 2000))
-    snapshots = spark.read.parquet(str(tmp_path / "t")).where("snapshot = 1").select("version").distinct().count()
+    snapshots = spark.read.parquet(str(tmp_path / "t" / "log")).where("snapshot").select("version").distinct().count()
     assert snapshots >= 2
     assert table.current().count() == table.current().select("review_id").distinct().count()
