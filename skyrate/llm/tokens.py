@@ -24,8 +24,11 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_RUN = re.compile(r"(?<=\s) (?=\s|\Z)")
+# Split patterns of the two kinds of tokenizer.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BREAK = "\ue000"  # stands between byte-level chunks that are encoded in one call
 
 
 def read_spec(spark: SparkSession, path: str) -> str:
@@ -33,23 +36,74 @@ def read_spec(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def rank_encoder(spec: str):
-    """The quicker ``tiktoken`` encoder with the same ids, for a plain byte-level tokenizer; None for any other.
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for; bytes that cannot be printed are written from U+0100 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
+
+
+class JoinedEncoder:
+    """Encodes many chunks in one call of ``tiktoken``, with the same ids as the ``tokenizers`` library.
 
-    Byte-level vocabularies write bytes that cannot be printed as characters
-    from U+0100 on, in order.
+    Takes the two kinds of tokenizer that ``joined_encoder`` knows. It is
+    kept to Latin text, which all Unicode versions class alike.
     """
-    import tiktoken
 
+    def __init__(self, parsed: dict, words: bool):
+        import regex
+        import tiktoken
+
+        self.words = words
+        self.added = [t["content"] for t in parsed["added_tokens"]]
+        value, ranks = byte_values(), {}
+        for piece, i in parsed["model"]["vocab"].items():
+            if piece not in self.added:
+                body = piece.removesuffix("</w>") if words else piece
+                ranks[bytes(value[c] for c in body) + b"\n" * (body != piece)] = i  # a line feed marks the end of a word
+        if words:
+            self.piece = regex.compile(WORD_SPLIT)
+            self.plain = re.compile("[!-~\u00a1-\u00ac\u00ae-\u012f]*").fullmatch
+            self.between, split = "\r", r"[^\n\r]+\n|\r"
+            self.mark = ranks[b"\r"]
+        else:
+            self.plain = re.compile("[\t\n\r -~\u00a1-\u024f]*").fullmatch
+            self.between, self.mark = BREAK, max(ranks.values()) + len(self.added) + 1
+            ranks[BREAK.encode()] = self.mark
+            split = BREAK + "|" + BYTE_LEVEL_SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[^\s\p{{L}}\p{{N}}{BREAK}]").replace(r"(?!\S)", rf"(?![^\s{BREAK}])")
+        self.encoding = tiktoken.Encoding("joined", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+    def takes(self, texts: list[str]) -> list[bool]:
+        """Whether each text is one that this encoder gets right."""
+        joined = BREAK.join(texts)
+        added = [a for a in self.added if a in joined]
+        return [m is not None and not any(a in t for a in added) for m, t in zip(map(self.plain, texts), texts)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and each text's number of ids."""
+        if not texts:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        joined = self.between.join(texts)
+        if self.words:
+            joined = self.piece.sub(r"\g<0>\n", joined.lower())
+        ids = self.encoding.encode_to_numpy(joined)
+        marks = ids == self.mark
+        ends = np.concatenate([[-1], np.flatnonzero(marks), [len(ids)]])
+        return ids[~marks].astype(np.uint32), np.diff(ends) - 1
+
+
+def joined_encoder(spec: str) -> JoinedEncoder | None:
+    """The quick encoder of a plain byte-level tokenizer, or of one with lower-cased words and word ends; None for any other."""
     parsed = json.loads(spec)
-    split = parsed.get("pre_tokenizer") or {}
-    if parsed.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+    split, model = parsed.get("pre_tokenizer") or {}, parsed["model"]
+    if any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "ignore_merges")):
         return None
-    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
-    added = {t["content"] for t in parsed["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in added}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    if split.get("type") == "ByteLevel":
+        plain = not parsed.get("normalizer") and not split.get("add_prefix_space") and split.get("use_regex", True)
+        return JoinedEncoder(parsed, False) if plain and not model.get("end_of_word_suffix") else None
+    steps = [n["type"] for n in (parsed.get("normalizer") or {}).get("normalizers", [])]
+    kinds = split.get("pretokenizers") or [{}]
+    words = kinds[0].get("pattern") == {"Regex": WORD_SPLIT} and [k["type"] for k in kinds[1:]] == ["ByteLevel"]
+    return JoinedEncoder(parsed, True) if words and steps == ["NFC", "Replace", "Lowercase"] and model.get("end_of_word_suffix") == "</w>" else None
 
 
 class ChunkEncoder:
@@ -63,8 +117,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.quick = rank_encoder(spec) if cut == "spaces" else None
-        self.added = [t["content"] for t in json.loads(spec)["added_tokens"]]
+        self.quick = joined_encoder(spec)
         self.cut, self.keep = cut, keep
         self.code: dict = {}
         self.start, self.length, self.uses = (np.zeros(0, np.int64) for _ in range(3))
@@ -94,32 +147,48 @@ class ChunkEncoder:
         return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
     def _learn(self, chunks: list) -> None:
-        texts = [self._text(c) for c in chunks]
-        # Both libraries class Latin characters alike; newer ones may differ between their Unicode versions.
-        plain = [self.quick is not None and not any(a in t for a in self.added) and max(t, default="") < "\u0250" for t in texts]
-        slow = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
-        lists = [self.quick.encode_ordinary(t) if p else next(slow).ids for t, p in zip(texts, plain)]
-        length = np.fromiter(map(len, lists), np.int64, len(lists))
+        slow = chunks
+        if self.quick:
+            texts = [self._text(c) for c in chunks]
+            plain = self.quick.takes(texts)
+            self._add([c for c, p in zip(chunks, plain) if p], *self.quick.encode([t for t, p in zip(texts, plain) if p]))
+            slow = [c for c, p in zip(chunks, plain) if not p]
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast([self._text(c) for c in slow], add_special_tokens=False)]
+        self._add(slow, np.fromiter((i for x in lists for i in x), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists)))
+
+    def _add(self, chunks: list, ids: np.ndarray, length: np.ndarray) -> None:
         self.code.update(zip(chunks, range(len(self.code), len(self.code) + len(chunks))))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
         self.uses = np.concatenate([self.uses, np.zeros_like(length)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in lists for i in x), np.uint32, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and each text's number of ids. A null counts as empty."""
+        texts = [t or "" for t in texts]
+        if self.cut == "words" or not self.quick:
+            return self._encode_chunks(texts)
+        # Whole byte-level texts are encoded as quickly as their chunks are looked up.
+        plain = np.array(self.quick.takes(texts), bool)
+        first, second = np.flatnonzero(plain), np.flatnonzero(~plain)
+        parts = [self.quick.encode([texts[i] for i in first]), self._encode_chunks([texts[i] for i in second])]
+        ids, length = (np.concatenate(p) for p in zip(*parts))
+        return gather(ids, np.cumsum(length) - length, length, np.argsort(np.concatenate([first, second])))
+
+    def _encode_chunks(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.code) > self.keep:
             self._forget()
         chunks: list = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
-            chunks += self._chunks(text or "")
+            chunks += self._chunks(text)
             ends[i + 1] = len(chunks)
         codes = np.fromiter(map(self.code.get, chunks, repeat(-1)), np.int64, len(chunks))
         missing = np.flatnonzero(codes < 0)
         if len(missing):
-            self._learn(list(dict.fromkeys(chunks[i] for i in missing)))
-            codes[missing] = np.fromiter((self.code[chunks[i]] for i in missing), np.int64, len(missing))
+            unknown = [chunks[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            codes[missing] = np.fromiter(map(self.code.__getitem__, unknown), np.int64, len(missing))
         self.uses += np.bincount(codes, minlength=len(self.uses))
         ids, length = gather(self.ids, self.start, self.length, codes)
         total = np.concatenate([[0], np.cumsum(length)])[ends]
