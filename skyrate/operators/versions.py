@@ -40,3 +40,19 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str | Column], colum
         else:
             out.append(F.col("_best").getField(c).alias(c))
     return best.select(*out)
+
+
+def latest_or_tied(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Per key the ``columns`` of a row with the greatest ``order``, and whether such rows differ in them (``tied``).
+
+    Only what is named here is read and shuffled, so a long column that merely
+    breaks ties can be fetched later, for the tied keys alone.
+    """
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in columns], *[F.col(f"`{c}`").isNull() for c in columns])
+    first = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    row = F.struct(*[F.col(f"`{c}`").alias(c) for c in columns])
+    best = df.groupBy(F.col(f"`{key}`").alias("_key")).agg(
+        F.max(F.struct(first.alias("order"), content.alias("content"), row.alias("row"))).alias("high"),
+        F.max(F.struct(first.alias("order"), F.bitwise_not(content).alias("content"))).alias("low"),
+    )
+    return best.select("_key", "high.row.*", (F.col("high.content") != F.bitwise_not("low.content")).alias("tied"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyrate.functions.casts import strict_timestamp_ntz, try_timestamp_ntz, wall_clock_seconds
 from skyrate.functions.text import words
-from skyrate.operators.versions import latest_per_key
+from skyrate.operators.versions import latest_or_tied, latest_per_key
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
 from skyrate.sources.inputs import Inputs
 
@@ -33,9 +33,19 @@ def current_reviews(review: DataFrame, columns: list[str] | None = None) -> Data
     """One current row per review_id: copies collapse, superseded edits drop.
 
     ``columns`` names the columns the caller needs (default: all). The
-    winner is always chosen on the full rule.
+    winner is always chosen on the full rule. Text makes up most of the feed
+    but only decides between versions equal in time, votes and stars, so
+    where it isn't asked for, it is read for such ids alone.
     """
-    return latest_per_key(review, "review_id", review_order(), columns)
+    if columns is None or "text" in columns:
+        return latest_per_key(review, "review_id", review_order(), columns)
+    best = latest_or_tied(review, "review_id", [try_timestamp_ntz("date"), F.col("useful"), F.col("stars")], columns)
+    tied = best.where("tied").select("_key")
+    settled = best.where("not tied").select(*columns)
+    if tied.isEmpty():
+        return settled
+    versions = review.join(tied, F.col("review_id").eqNullSafe(F.col("_key")), "left_semi")
+    return settled.unionByName(latest_per_key(versions, "review_id", review_order(), columns))
 
 
 def _avg(sum_col: str, n_col: str) -> Column:
@@ -55,7 +65,7 @@ def exact_duplicate_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def business_review_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per business id in current reviews: volume, average stars, first and last review."""
-    reviews = current_reviews(Inputs(spark, input_dir).review).withColumn("t", strict_timestamp_ntz("date"))
+    reviews = current_reviews(Inputs(spark, input_dir).review, ["business_id", "stars", "date"]).withColumn("t", strict_timestamp_ntz("date"))
     return reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count("stars").alias("rated_count"),
@@ -67,7 +77,7 @@ def business_review_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def business_star_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per business id: current reviews per star value 1..5 and unrated."""
-    reviews = current_reviews(Inputs(spark, input_dir).review)
+    reviews = current_reviews(Inputs(spark, input_dir).review, ["business_id", "stars"])
     counts = [F.count(F.when(F.col("stars") == float(s), 1)).alias(f"stars_{s}") for s in range(1, 6)]
     return reviews.groupBy("business_id").agg(*counts, F.count(F.when(F.col("stars").isNull(), 1)).alias("unrated"))
 
@@ -78,7 +88,7 @@ def business_rolling_30_day_rating(spark: SparkSession, input_dir: str) -> DataF
     Reviews are first reduced to one row per (business, day), so the window
     partition of even the busiest business holds at most one row per day.
     """
-    reviews = current_reviews(Inputs(spark, input_dir).review)
+    reviews = current_reviews(Inputs(spark, input_dir).review, ["business_id", "stars", "date"])
     daily = (
         reviews.select("business_id", F.to_date(strict_timestamp_ntz("date")).alias("day"), "stars")
         .where(F.col("day").isNotNull())
@@ -121,7 +131,7 @@ def previous_in_sequence(events: DataFrame, key: str, time_col: str, tie_col: st
 
 def user_review_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each current review, the time since the same user's previous review."""
-    reviews = current_reviews(Inputs(spark, input_dir).review).select(
+    reviews = current_reviews(Inputs(spark, input_dir).review, ["user_id", "review_id", "date"]).select(
         "user_id", "review_id", strict_timestamp_ntz("date").alias("review_time")
     ).where(F.col("review_time").isNotNull())
     seq = previous_in_sequence(reviews, "user_id", "review_time", "review_id")
@@ -183,7 +193,7 @@ def city_monthly_rating_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def top_businesses_per_city(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
     """The ten most-reviewed businesses (current reviews) in each city."""
     inputs = Inputs(spark, input_dir)
-    counts = current_reviews(inputs.review).groupBy("business_id").agg(F.count(F.lit(1)).alias("review_count"))
+    counts = current_reviews(inputs.review, ["business_id"]).groupBy("business_id").agg(F.count(F.lit(1)).alias("review_count"))
     known = counts.join(inputs.business.select("business_id", "name", "city"), "business_id", "inner").where(
         F.col("city").isNotNull()
     )
@@ -195,7 +205,7 @@ def top_businesses_per_city(spark: SparkSession, input_dir: str, top: int = 10)
 def business_stars_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listed stars and review count of each business against its current reviews."""
     inputs = Inputs(spark, input_dir)
-    actual = current_reviews(inputs.review).groupBy("business_id").agg(
+    actual = current_reviews(inputs.review, ["business_id", "stars"]).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("actual_review_count"), F.avg("stars").alias("mean_stars")
     )
     joined = inputs.business.select("business_id", "stars", "review_count").join(actual, "business_id", "left")
@@ -213,7 +223,7 @@ def business_stars_reconciliation(spark: SparkSession, input_dir: str) -> DataFr
 def user_review_count_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listed review count and average of each user against their current reviews."""
     inputs = Inputs(spark, input_dir)
-    actual = current_reviews(inputs.review).groupBy("user_id").agg(
+    actual = current_reviews(inputs.review, ["user_id", "stars"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("actual_review_count"), F.avg("stars").alias("actual_average_stars")
     )
     joined = inputs.reviewer.select("user_id", "review_count", "average_stars").join(actual, "user_id", "left")
@@ -229,7 +239,7 @@ def user_review_count_reconciliation(spark: SparkSession, input_dir: str) -> Dat
 def reviewer_activity_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per user id in current reviews or tips: reviews, tips, review star mean, known user."""
     inputs = Inputs(spark, input_dir)
-    reviews = current_reviews(inputs.review).groupBy("user_id").agg(
+    reviews = current_reviews(inputs.review, ["user_id", "stars"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_review_stars")
     )
     tips = inputs.tip.groupBy("user_id").agg(F.count(F.lit(1)).alias("tip_count"))
@@ -248,7 +258,7 @@ def user_cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Active users and reviews per sign-up year and review year."""
     inputs = Inputs(spark, input_dir)
     per_user_year = (
-        current_reviews(inputs.review)
+        current_reviews(inputs.review, ["user_id", "date"])
         .select("user_id", F.year(strict_timestamp_ntz("date")).alias("activity_year"))
         .where(F.col("activity_year").isNotNull())
         .groupBy("user_id", "activity_year")

@@ -15,9 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrate.functions.casts import flag_seen, strict_date, strict_timestamp_ntz
+from skyrate.functions.casts import flag_seen, strict_date, strict_double, strict_timestamp_ntz
 from skyrate.functions.text import city_from_station, normalise_city, split_literal, station_has_city
-from skyrate.plans.reference_sql import CITY_DAY_FLAGS, CURRENT_REVIEWS, UNPIVOT_FLAGS, normalised_city as normalised_city_sql, station_city
+from skyrate.plans.reference_sql import CITY_DAY_FLAGS, CURRENT_REVIEWS, FLAG_ANY, UNPIVOT_FLAGS, normalised_city as normalised_city_sql, station_city
 from skyrate.plans.reviews import current_reviews
 from skyrate.session import shared_dir
 from skyrate.sources.inputs import WEATHER_TYPES, Inputs
@@ -88,13 +88,15 @@ def _average(stars_sum: str, rated: str) -> Column:
     return F.try_divide(F.col(stars_sum), F.col(rated).cast("double"))
 
 
-def summarise_effect(city_reviews: DataFrame, flags: DataFrame, by_city: bool = False) -> DataFrame:
-    """Join city-day review counts to city-day flags and total per weather type and value."""
-    joined = city_reviews.join(flags, ["city", "day"], "inner")
-    long = joined.unpivot(
-        ["city", "review_count", "rated_count", "stars_sum"], TYPE_NAMES, "weather_type", "weather_value"
-    )
-    keys = (["city"] if by_city else []) + ["weather_type", "weather_value"]
+def summarise_effect(place_reviews: DataFrame, flags: DataFrame, by: tuple[str, ...] = (), place: str = "city") -> DataFrame:
+    """Join review counts per place and day to its weather flags and total per weather type and value.
+
+    ``flags`` has one boolean column per weather type; ``by`` names further columns to total by.
+    """
+    types = [c for c in flags.columns if c not in (place, "day")]
+    joined = place_reviews.join(flags, [place, "day"], "inner")
+    long = joined.unpivot([*by, "review_count", "rated_count", "stars_sum"], types, "weather_type", "weather_value")
+    keys = [*by, "weather_type", "weather_value"]
     totals = long.groupBy(*keys).agg(
         F.sum("review_count").alias("review_count"),
         F.sum("rated_count").alias("rated_count"),
@@ -191,7 +193,7 @@ def weather_effect_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weather effect broken down by business city."""
     inputs = Inputs(spark, input_dir)
     return summarise_effect(
-        review_city_days(inputs.review, inputs.business), city_day_flags(inputs.weather), by_city=True
+        review_city_days(inputs.review, inputs.business), city_day_flags(inputs.weather), by=("city",)
     )
 
 
@@ -200,7 +202,7 @@ def weather_effect_current_reviews(spark: SparkSession, input_dir: str) -> DataF
     inputs = Inputs(spark, input_dir)
     station_days = inputs.weather.dropDuplicates(["STATION", "DATE"])
     return summarise_effect(
-        review_city_days(current_reviews(inputs.review), inputs.business), city_day_flags(station_days)
+        review_city_days(current_reviews(inputs.review, ["business_id", "date", "stars"]), inputs.business), city_day_flags(station_days)
     )
 
 
@@ -440,6 +442,36 @@ def nearest_station_per_business(spark: SparkSession, input_dir: str) -> DataFra
 
 
 # Reference SQL (DuckDB, over views named after the raw tables).
+def station_weather_effect_by_distance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The weather effect with the weather of the nearest station, whatever its name, apart by its distance.
+
+    No review is lost to city names this way; near matches show how far the
+    effect can be trusted, distant ones how quickly it fades.
+    """
+    inputs = Inputs(spark, input_dir)
+    distance = F.col("distance_km")
+    band = F.when(distance >= 100, 100).when(distance >= 50, 50).when(distance >= 25, 25).otherwise(0)
+    nearest = nearest_station_per_business(spark, input_dir).select("business_id", "station_id", band.alias("distance_from_km"))
+    totals = [F.sum(c).alias(c) for c in ("review_count", "rated_count", "stars_sum")]
+    station_reviews = review_days(inputs.review).join(nearest, "business_id").groupBy("station_id", "distance_from_km", "day").agg(*totals)
+    seen = [F.bool_or(flag_seen(code)).alias(name) for code, name in WEATHER_TYPES]
+    flags = inputs.weather.groupBy(F.col("STATION").alias("station_id"), strict_date("DATE").alias("day")).agg(*seen)
+    return summarise_effect(station_reviews, flags, by=("distance_from_km",), place="station_id")
+
+
+def rain_snow_effect_on_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review count and average stars on days with and without measured precipitation and snowfall in the city.
+
+    A city-day without any measurement counts for neither.
+    """
+    inputs = Inputs(spark, input_dir)
+    gauges = inputs.precipitation.where(station_has_city("NAME"))
+    measured = [F.bool_or(strict_double(c) > 0).alias(name) for c, name in (("PRCP", "precipitation"), ("SNOW", "snow"))]
+    flags = gauges.groupBy(city_from_station("NAME").alias("city"), strict_date("DATE").alias("day")).agg(*measured)
+    effect = summarise_effect(review_city_days(inputs.review, inputs.business), flags)
+    return effect.where(F.col("weather_value").isNotNull())
+
+
 def _effect_sql(review_source: str, city_expr: str = "b.city", by_city: bool = False, weather_source: str = "weather") -> str:
     keys = ("city, " if by_city else "") + "weather_type, weather_value"
     flags = CITY_DAY_FLAGS.replace("FROM weather", f"FROM {weather_source}")
@@ -571,3 +603,24 @@ long AS ({' UNION ALL '.join(f"SELECT '{n}' AS weather_type, {n} AS weather_valu
 SELECT weather_type, weather_value, count(*) AS city_days, CAST(sum(checkin_count) AS BIGINT) AS checkin_count,
        sum(checkin_count) / count(*) AS checkins_per_city_day
 FROM long GROUP BY 1, 2"""
+
+STATION_WEATHER_EFFECT_BY_DISTANCE_SQL = f"""
+WITH nearest AS ({NEAREST_STATION_PER_BUSINESS_SQL}),
+flags AS (SELECT STATION AS station_id, CAST(DATE AS DATE) AS day, {FLAG_ANY} FROM weather GROUP BY 1, 2),
+joined AS (
+  SELECT CASE WHEN distance_km >= 100 THEN 100 WHEN distance_km >= 50 THEN 50 WHEN distance_km >= 25 THEN 25 ELSE 0 END AS distance_from_km,
+         r.stars, {", ".join(TYPE_NAMES)}
+  FROM review r JOIN nearest USING (business_id) JOIN flags ON flags.station_id = nearest.station_id AND day = CAST(CAST(r.date AS TIMESTAMP) AS DATE)),
+long AS (UNPIVOT joined ON {", ".join(TYPE_NAMES)} INTO NAME weather_type VALUE weather_value)
+SELECT distance_from_km, weather_type, weather_value, count(*) AS review_count, avg(stars) AS avg_stars FROM long GROUP BY 1, 2, 3"""
+
+RAIN_SNOW_EFFECT_ON_REVIEWS_SQL = f"""
+WITH flags AS (
+  SELECT {station_city('NAME')} AS city, CAST(DATE AS DATE) AS day,
+         bool_or(CAST(PRCP AS DOUBLE) > 0) AS precipitation, bool_or(CAST(SNOW AS DOUBLE) > 0) AS snow
+  FROM precipitation WHERE regexp_matches(NAME, '(?s)^(.+)INTERNATIONAL') GROUP BY 1, 2),
+joined AS (
+  SELECT r.stars, precipitation, snow
+  FROM review r JOIN business b USING (business_id) JOIN flags ON flags.city = b.city AND day = CAST(CAST(r.date AS TIMESTAMP) AS DATE)),
+long AS (UNPIVOT joined ON precipitation, snow INTO NAME weather_type VALUE weather_value)
+SELECT weather_type, weather_value, count(*) AS review_count, avg(stars) AS avg_stars FROM long GROUP BY 1, 2"""

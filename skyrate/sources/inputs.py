@@ -93,7 +93,9 @@ WEATHER_SCHEMA = _schema(
     *[(c, S) for c in ["STATION", "NAME", "LATITUDE", "LONGITUDE", "ELEVATION", "DATE", "TMAX", "TMIN", "TAVG"]],
     *[(code, S) for code, _ in WEATHER_TYPES],
 )
+PRECIPITATION_SCHEMA = _schema(*[(c, S) for c in ["STATION", "NAME", "DATE", "PRCP", "SNOW"]])
 
+# The feeds that the staging tables are loaded from.
 SCHEMAS = {
     "business": BUSINESS_SCHEMA,
     "reviewer": REVIEWER_SCHEMA,
@@ -110,7 +112,7 @@ def read_input(spark: SparkSession, input_dir: str, name: str, fmt: str = "parqu
     ``fmt`` is ``parquet`` (the default), ``json`` (JSON Lines) or ``csv``
     (header, comma-separated, all text; columns are bound by name).
     """
-    schema = SCHEMAS[name]
+    schema = PRECIPITATION_SCHEMA if name == "precipitation" else SCHEMAS[name]
     path = f"{input_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -129,7 +131,7 @@ def format_of(name: str, fmt: str | dict[str, str]) -> str:
 
 
 class Inputs:
-    """Lazy access to the six raw inputs of one folder."""
+    """Lazy access to the raw inputs of one folder."""
 
     def __init__(self, spark: SparkSession, input_dir: str, fmt: str | dict[str, str] = "parquet"):
         self.spark = spark
@@ -162,3 +164,7 @@ class Inputs:
     @property
     def weather(self) -> DataFrame:
         return self._read("weather")
+
+    @property
+    def precipitation(self) -> DataFrame:
+        return self._read("precipitation")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["business", "reviewer", "review", "tip", "checkin", "weather"]
+TABLES = ["business", "reviewer", "review", "tip", "checkin", "weather", "precipitation"]
 
 
 def duckdb_rows(input_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -67,3 +67,24 @@ def _aggregated_before_join(plan: str, table: str) -> bool:
 )
 def test_reviews_are_reduced_before_the_business_join(spark, sf0001, job):
     assert _aggregated_before_join(_plan(job(spark, sf0001)), "review")
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [reviews.business_review_summary, reviews.business_star_histogram, reviews.business_rolling_30_day_rating, reviews.user_review_gaps,
+     reviews.top_businesses_per_city, reviews.business_stars_reconciliation, reviews.user_review_count_reconciliation,
+     reviews.reviewer_activity_summary, reviews.user_cohort_activity, weather.weather_effect_current_reviews],
+)
+def test_reports_on_current_reviews_do_not_read_text(spark, sf0001, fn):
+    assert "text:string" not in fn(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString() and "text#" not in _plan(fn(spark, sf0001))
+
+
+def test_text_still_decides_between_versions_equal_otherwise(spark):
+    day = "2019-05-01 10:00:00"
+    rows = [("r1", "u1", "b1", day, 4.0, "early", 1), ("r1", "u2", "b2", day, 4.0, "late", 1), ("r2", "u3", "b3", day, 2.0, "x", 0),
+            (None, "u4", "b4", day, 1.0, None, 0), (None, "u5", "b5", day, 1.0, "some", 0)]
+    table = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, date string, stars double, text string, useful long")
+    table = table.selectExpr("*", "0L as funny", "0L as cool")
+    found = reviews.current_reviews(table, ["review_id", "user_id", "business_id"]).collect()
+    assert {tuple(r) for r in found} == {("r1", "u2", "b2"), ("r2", "u3", "b3"), (None, "u5", "b5")}
+    assert len(found) == 3

@@ -41,6 +41,8 @@ CASES = [
     ("fact_reviews", star.fact_reviews, star.FACT_REVIEWS_SQL),
     ("weather_effect_on_reviews", weather.weather_effect_on_reviews, weather.WEATHER_EFFECT_ON_REVIEWS_SQL),
     ("weather_effect_by_city", weather.weather_effect_by_city, weather.WEATHER_EFFECT_BY_CITY_SQL),
+    ("station_weather_effect_by_distance", weather.station_weather_effect_by_distance, weather.STATION_WEATHER_EFFECT_BY_DISTANCE_SQL),
+    ("rain_snow_effect_on_reviews", weather.rain_snow_effect_on_reviews, weather.RAIN_SNOW_EFFECT_ON_REVIEWS_SQL),
     ("weather_effect_by_category", weather.weather_effect_by_category, weather.WEATHER_EFFECT_BY_CATEGORY_SQL),
     ("weather_review_volume", weather.weather_review_volume, weather.WEATHER_REVIEW_VOLUME_SQL),
     ("weather_checkin_volume", weather.weather_checkin_volume, weather.WEATHER_CHECKIN_VOLUME_SQL),
