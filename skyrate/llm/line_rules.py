@@ -26,7 +26,6 @@ WINDOW = 5  # words of a repeated passage
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_DOCUMENTS = 8  # a line of fewer documents of a host is never boilerplate
-MIN_SHARE = 0.02  # of the host's documents that hold the line
 MIN_UNRELATED = 0.7  # distinct documents among all that hold the line; copies of one text bring this down
 MAX_REMOVED_SHARE = 0.8  # of a document's words in removed lines
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, from the golden ratio
@@ -103,9 +102,8 @@ def judge_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
     lines = lines.select("row", "host", "line.*", F.when(F.col("line.hashes") == F.col("low"), F.col("next")).otherwise(F.col("low")).alias("others"))
     held_by = lines.groupBy("host", "hashes", "others").agg(F.count(F.lit(1)).alias("holders"))
     held_by = held_by.groupBy("host", "hashes").agg(F.count("others").alias("documents"), F.sum("holders").alias("holders"))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("total")).withColumnRenamed("host", "of")
-    common = held_by.where((F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") >= MIN_UNRELATED * F.col("holders"))).join(hosts, F.col("host").eqNullSafe(F.col("of")))
-    common = common.where(F.col("documents") >= MIN_SHARE * F.col("total")).select("of", F.col("hashes").alias("hash"))
+    common = held_by.where((F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") >= MIN_UNRELATED * F.col("holders")))
+    common = common.select(F.col("host").alias("of"), F.col("hashes").alias("hash"))
     hit = lines.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("hashes") == F.col("hash")))
     removed = hit.groupBy("row").agg(F.sort_array(F.collect_list("places")).alias("removed_lines"), F.sum("sizes").alias("removed_words"))
 
