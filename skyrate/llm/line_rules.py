@@ -3,9 +3,10 @@
 Lines are normalised and hashed, and for each host the distinct documents
 that hold a line are counted. A line above the limits is boilerplate and is
 removed; a document that loses most of its words that way is rejected.
-Copies of one document must not make its lines look like boilerplate, so
-documents count as distinct by the smallest hash of their other lines, which
-copies and most near-copies have in common and unrelated documents don't.
+Copies of one document must not make its lines look like boilerplate. Equal
+texts count once, and the others are told apart by a sample of their passages
+that few texts of the host hold: a few near-copies have the smallest of these
+in common, and texts of a large group of near-copies have hardly any.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ WINDOW = 5  # words of a repeated passage
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_DOCUMENTS = 8  # a line of fewer documents of a host is never boilerplate
-MIN_UNRELATED = 0.7  # distinct documents among all that hold the line; copies of one text bring this down
+SAMPLE = 32  # passages of a text, those with the smallest hashes
+MIN_OWN_SHARE = 1 / 3  # of a text's sampled passages; with fewer of its own it is a near-copy
 MAX_REMOVED_SHARE = 0.8  # of a document's words in removed lines
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, from the golden ratio
 
@@ -54,8 +56,23 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(cover) > 0).sum())
 
 
-def text_statistics(text: str | None) -> tuple[int, int, int, int, int, list[int], list[int], list[int]]:
-    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words; per line with a word: its number, hash and words."""
+def sampled_passages(words: list[bytes]) -> list[int]:
+    """The ``SAMPLE`` smallest hashes of the text's five-word passages; a shorter text is one passage."""
+    from xxhash import xxh64_intdigest
+
+    if not words:
+        return []
+    ids = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    width = min(WINDOW, len(words))
+    passage = np.zeros(len(words) - width + 1, np.uint64)
+    for k in range(width):
+        passage = (passage ^ (passage >> np.uint64(29))) * MULTIPLIER + ids[k : k + len(passage)]
+    passage = (passage ^ (passage >> np.uint64(32))) * MULTIPLIER
+    return np.unique(passage)[:SAMPLE].view(np.int64).tolist()
+
+
+def text_statistics(text: str | None) -> tuple[int, int, int, int, int, list[int], list[int], list[int], list[int]]:
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words; per line with a word: its number, hash and words; sampled passages."""
     from xxhash import xxh64_intdigest
 
     text = text or ""
@@ -72,7 +89,7 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int, list[int
             hashes.append(xxh64_intdigest(b" ".join(inside).lower()) - (1 << 63))
             sizes.append(len(inside))
     repeated = sum(lines.values()) - len(lines)
-    return len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), places, hashes, sizes
+    return len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), places, hashes, sizes, sampled_passages(raw.lower().split())
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
@@ -89,21 +106,24 @@ def judge_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = list(zip(*map(text_statistics, batch.column("text").to_pylist())))
-            kinds = [pa.int64()] * 5 + [pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
             columns = [batch.column(k) for k in ("doc_id", "host", "text_hash")] + [pa.array(x, t) for x, t in zip(found, kinds)]
             yield pa.RecordBatch.from_arrays(columns, schema.split("|"))
 
-    schema = "doc_id|host|text_hash|n_words|word_chars|n_symbols|n_dup_lines|n_repeat_words|places|hashes|sizes"
-    types = f"doc_id {id_type}, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, places array<int>, hashes array<long>, sizes array<int>"
+    schema = "doc_id|host|text_hash|n_words|word_chars|n_symbols|n_dup_lines|n_repeat_words|places|hashes|sizes|passages"
+    types = f"doc_id {id_type}, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, places array<int>, hashes array<long>, sizes array<int>, passages array<long>"
     texts = staged(source.mapInArrow(read, types).withColumn("row", F.monotonically_increasing_id()), "text_statistics")
 
-    line = F.explode(F.arrays_zip("places", "hashes", "sizes")).alias("line")
-    lines = texts.select("row", "host", F.array_min("hashes").alias("low"), F.get(F.array_sort(F.array_distinct("hashes")), F.lit(1)).alias("next"), line)
-    lines = lines.select("row", "host", "line.*", F.when(F.col("line.hashes") == F.col("low"), F.col("next")).otherwise(F.col("low")).alias("others"))
-    held_by = lines.groupBy("host", "hashes", "others").agg(F.count(F.lit(1)).alias("holders"))
-    held_by = held_by.groupBy("host", "hashes").agg(F.count("others").alias("documents"), F.sum("holders").alias("holders"))
-    common = held_by.where((F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") >= MIN_UNRELATED * F.col("holders")))
-    common = common.select(F.col("host").alias("of"), F.col("hashes").alias("hash"))
+    distinct = texts.join(texts.groupBy("host", "text_hash").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    passages = distinct.select("row", F.size("passages").alias("sampled"), F.explode("passages").alias("passage"), "host")
+    passages = passages.select("row", "sampled", F.xxhash64("host", "passage").alias("passage"))
+    rare = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < MIN_DOCUMENTS).select("passage")
+    own = passages.join(rare, "passage").groupBy("row", "sampled").agg(F.count(F.lit(1)).alias("n"), F.min("passage").alias("mark"))
+    own = own.where(F.col("n") >= MIN_OWN_SHARE * F.col("sampled")).select("row", "mark")
+    held = distinct.select("row", "host", F.explode(F.array_distinct("hashes")).alias("hash")).join(own, "row", "left")
+    held = held.groupBy("host", "hash", F.coalesce("mark", F.lit(0)).alias("mark")).agg(F.count(F.lit(1)))  # all near-copies of large groups count as one
+    common = held.groupBy(F.col("host").alias("of"), "hash").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
+    lines = texts.select("row", "host", F.explode(F.arrays_zip("places", "hashes", "sizes")).alias("line")).select("row", "host", "line.*")
     hit = lines.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("hashes") == F.col("hash")))
     removed = hit.groupBy("row").agg(F.sort_array(F.collect_list("places")).alias("removed_lines"), F.sum("sizes").alias("removed_words"))
 
