@@ -37,8 +37,6 @@ PATTERN = "|".join(
         r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
     ]
 )
-# Quick test: a text without this has no entity.
-HINT = r"[0-9](?:[0-9]{2}|\.[0-9])|@|[0-9a-fA-F]{32}|[MHFSГ](?:r|rs|s|iss|err|rau|onsieur|adame|me|eñor|eñora|ra|осподин|оспожа)\.? \p{Lu}"
 SYLLABLES = {"latin": "ba be bi do du fa go ka ke li lo ma me mi na ne no pa ra re ri ro sa se ta te ti to va vi".split(),
              "cyrillic": "ба бе во га го да до за ка ко ла ле ли ло ма ми на не но па ра ре ро са та те ти то ва ви".split()}
 ENDINGS = {"latin": {"male": "n", "female": "na", "family": "sen"}, "cyrillic": {"male": "н", "female": "на", "family": "ко"}}
@@ -131,7 +129,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Null and empty texts, and texts without entities, stay as they are. All
     rows and other columns stay, repeated rows and null ids too.
     """
-    suspect = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
+    suspect = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     groups = [F.regexp_extract_all("text", F.lit(PATTERN), F.lit(g)).alias(k) for g, k in enumerate(("entity", "male", "female", "family"))]
     found = docs.where(suspect).select(row, F.split("text", PATTERN, -1).alias("between"), F.monotonically_increasing_id().alias("at"), *groups)
