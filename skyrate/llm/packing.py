@@ -179,12 +179,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Encode whole documents, close each with ``end_id``, cut and pack them; ids are kept as their checksum."""
+    """Encode whole documents, close each with ``end_id``, cut and pack them; each piece keeps its ``ids``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = cut_pieces(token_ids(docs, path, "spaces", end_id), capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    return pack(cut_pieces(token_ids(docs, path, "spaces", end_id), capacity), capacity)
 
 
 def pack_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document of the table, packed into sequences of at most 1024 tokens."""
-    return packed_documents(spark, spark.read.parquet(f"{input_dir}/documents.parquet"))
+    """Every document of the table, packed into sequences of at most 1024 tokens, which are shown as a checksum."""
+    packed = packed_documents(spark, spark.read.parquet(f"{input_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -3,7 +3,6 @@
 import hashlib
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -88,8 +87,8 @@ def test_packed_pieces_rebuild_every_document(docs):
         first = (len(ids) - 1) % 128 + 1
         for piece, end in enumerate(range(first, len(ids) + 1, 128)):
             start = 0 if piece == 0 else end - 128
-            pieces.append((i, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4").tobytes())))
-    assert sorted((tuple(r)[:5] for r in got), key=key) == sorted(pieces, key=key)
+            pieces.append((i, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+    assert sorted(((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in got), key=key) == sorted(pieces, key=key)
     places = {}
     for r in got:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
