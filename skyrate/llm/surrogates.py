@@ -3,7 +3,8 @@
 Built from DataFrame functions only. Every distinct entity is drawn one
 surrogate from a keyed hash: digits stay digits, letters keep their case and
 script, addresses stay valid, card numbers keep their checksum, and names keep
-the gender that their title tells. The same entity gets the same surrogate in
+the gender that their title tells. Names are found after a title, and then
+wherever the same text mentions them as a whole word. The same entity gets the same surrogate in
 every document; two entities never share one, and no surrogate is itself an
 entity of the text. Clashes are drawn again until none is left.
 """
@@ -21,11 +22,16 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 
 # One alternative per kind of entity. The three named parts of a name come
 # first, since a group tells them apart from the others.
-PATTERN = "|".join(
+NAMES = "|".join(
     [
         rf"(?=\p{{Lu}})(?<=\b(?:{MALE_TITLES})\.? )({NAME})(?= {NAME})",  # group 1: a man's given name
         rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE_TITLES})\.? )({NAME})(?= {NAME})",  # group 2: a woman's given name
         rf"(?=\p{{Lu}})(?<=\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:{NAME} )?)({NAME})",  # group 3: a family name
+    ]
+)
+PATTERN = "|".join(
+    [
+        NAMES,
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail address
         r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",  # secret in hexadecimal
         r"(?<![\p{L}\p{N}])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![\p{L}\p{N}])",  # access key
@@ -37,6 +43,8 @@ PATTERN = "|".join(
         r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security number
     ]
 )
+# Where a text has a name after a title, each of its other capitalised words (group 4) may mention that name again.
+MENTIONS = PATTERN + rf"|(?<![\p{{L}}\p{{N}}])({NAME})(?![\p{{L}}\p{{N}}])"
 SYLLABLES = {"latin": "ba be bi do du fa go ka ke li lo ma me mi na ne no pa ra re ri ro sa se ta te ti to va vi".split(),
              "cyrillic": "ба бе во га го да до за ка ко ла ле ли ло ма ми на не но па ра ре ро са та те ти то ва ви".split()}
 ENDINGS = {"latin": {"male": "n", "female": "na", "family": "sen"}, "cyrillic": {"male": "н", "female": "на", "family": "ко"}}
@@ -131,13 +139,25 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     suspect = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    groups = [F.regexp_extract_all("text", F.lit(PATTERN), F.lit(g)).alias(k) for g, k in enumerate(("entity", "male", "female", "family"))]
-    found = docs.where(suspect).select(row, F.split("text", PATTERN, -1).alias("between"), F.monotonically_increasing_id().alias("at"), *groups)
+    named = F.col("text").rlike(NAMES)
+
+    def group(g: int) -> Column:
+        usual = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(g)) if g < 4 else F.array().cast("array<string>")
+        return F.when(named, F.regexp_extract_all("text", F.lit(MENTIONS), F.lit(g))).otherwise(usual)
+
+    groups = [group(g).alias(k) for g, k in enumerate(("entity", "male", "female", "family", "word"))]
+    between = F.when(named, F.split("text", MENTIONS, -1)).otherwise(F.split("text", PATTERN, -1)).alias("between")
+    found = docs.where(suspect).select(row, between, F.monotonically_increasing_id().alias("at"), *groups)
     found = staged(found, "entities_in_text")
-    each = found.where(F.size("entity") > 0).select("at", F.posexplode(F.arrays_zip("entity", "male", "female", "family")).alias("place", "hit"))
-    kind = F.when(F.col("hit.male") != "", "male").when(F.col("hit.female") != "", "female").when(F.col("hit.family") != "", "family").otherwise("other")
+    each = found.where(F.size("entity") > 0).select("at", F.posexplode(F.arrays_zip("entity", "male", "female", "family", "word")).alias("place", "hit"))
+    kind = F.when(F.col("hit.male") != "", "male").when(F.col("hit.female") != "", "female").when(F.col("hit.family") != "", "family").when(F.col("hit.word") != "", "word").otherwise("other")
     each = each.select("at", "place", kind.alias("kind"), F.col("hit.entity").alias("entity"))
-    replaced = each.join(draw_surrogates(each.select("kind", "entity"), key), ["kind", "entity"])
+    entities, others = each.where("kind <> 'word'"), each.where("kind = 'word'")
+    names = entities.where("kind <> 'other'").groupBy("at", "entity").agg(F.min("kind").alias("known"))  # a family name before a given one
+    others = others.join(names, ["at", "entity"], "left")
+    entities = entities.unionByName(others.where("known is not null").select("at", "place", F.col("known").alias("kind"), "entity"))
+    replaced = entities.join(draw_surrogates(entities.select("kind", "entity"), key), ["kind", "entity"]).select("at", "place", "surrogate")
+    replaced = replaced.unionByName(others.where("known is null").select("at", "place", F.col("entity").alias("surrogate")))
     replaced = replaced.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     joined = F.zip_with("between", F.coalesce("new.surrogate", F.array().cast("array<string>")), lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
     changed = found.join(replaced, "at", "left").select("row.*", F.array_join(joined, "").alias("text"))
