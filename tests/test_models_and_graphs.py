@@ -230,6 +230,15 @@ def test_topic_model_tags_every_review_once(spark, sf0001):
     assert all(r.topic_weight is None and r.topic_words is None for r in rows if r.topic is None)
 
 
+def test_a_review_of_rare_words_has_a_theme(spark, tmp_path):
+    texts = ["good soup", "good soup and bread", "good bread", "zanzibar quokka", "the and"]
+    rows = [(f"r{i}", "u", f"b{i}", "2019-01-01 00:00:00", 4.0, t, 0, 0, 0) for i, t in enumerate(texts)]
+    columns = "review_id string, user_id string, business_id string, date string, stars double, text string, useful long, funny long, cool long"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/review.parquet")
+    got = {r.review_id: r for r in learning.review_topic_model(spark, str(tmp_path), k=2, top_words=3).collect()}
+    assert [got[f"r{i}"].topic is None for i in range(5)] == [False] * 4 + [True]
+
+
 def test_recommendations_fill_the_list_for_heavy_reviewers(spark, sf001):
     rows = learning.business_recommendations(spark, sf001).collect()
     _, n_business = duckdb_rows(sf001, "WITH " + CURRENT_REVIEWS + " SELECT count(DISTINCT r.business_id) FROM current_reviews r JOIN business b ON b.business_id = r.business_id WHERE r.stars IS NOT NULL")
