@@ -17,6 +17,7 @@ from skyrate.functions.text import words
 from skyrate.operators.versions import latest_or_tied, latest_per_key
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
 from skyrate.sources.inputs import Inputs
+from skyrate.sources.tables import stored
 
 
 def review_order() -> list:
@@ -39,7 +40,7 @@ def current_reviews(review: DataFrame, columns: list[str] | None = None) -> Data
     """
     if columns is None or "text" in columns:
         return latest_per_key(review, "review_id", review_order(), columns)
-    best = latest_or_tied(review, "review_id", [try_timestamp_ntz("date"), F.col("useful"), F.col("stars")], columns)
+    best = stored(latest_or_tied(review, "review_id", [try_timestamp_ntz("date"), F.col("useful"), F.col("stars")], columns), "current_reviews")
     tied = best.where("tied").select("_key")
     settled = best.where("not tied").select(*columns)
     if tied.isEmpty():

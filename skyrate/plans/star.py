@@ -85,8 +85,7 @@ def star_tables(cl: dict[str, DataFrame], typed_weather: DataFrame | None = None
 
 
 def fact_reviews_from(inputs: Inputs) -> DataFrame:
-    business = clean.build_clean_business(staging.business_flat(inputs.business))
-    return build_fact_reviews(clean.build_clean_review(inputs.review), business)
+    return build_fact_reviews(clean.build_clean_review(inputs.review), inputs.business.select("business_id", "city"))
 
 
 def dim_business(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyrate.session import run_folder
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -50,6 +52,13 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(table_path(root, layer, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back, for results that are used more than once."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def validate(df: DataFrame) -> None:
     """Evaluate every typed (non-text) column of ``df`` without writing anything.
 
