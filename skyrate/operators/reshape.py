@@ -67,6 +67,8 @@ def struct_to_rows(
     else:
         if not isinstance(dtype, T.StructType):
             raise TypeError(f"{struct_col} is {dtype.simpleString()}, not a struct or map")
+        if not dtype.fields:
+            return df.select(id_col, F.lit(None).cast("string").alias(name_col), F.lit(None).cast("string").alias(value_col)).where("false")
         types = {f.dataType for f in dtype.fields}
         cast_to = None if len(types) == 1 else "string"
         values = []

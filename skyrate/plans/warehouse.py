@@ -22,7 +22,7 @@ from skyrate.plans import clean, staging, star
 from skyrate.session import run_folder
 from skyrate.sources.csv_export import read_csv_export, write_csv_gzip
 from skyrate.sources.inputs import SCHEMAS, Inputs, format_of
-from skyrate.sources.jdbc import read_jdbc, write_jdbc
+from skyrate.sources.jdbc import ensure_schemas, key_ranges, read_jdbc, replace_table, write_jdbc
 from skyrate.sources.tables import read_table, table_path, validate_all, write_tables
 
 STAGING = "staging"
@@ -70,16 +70,15 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def check_inputs(spark: SparkSession, input_dir: str, fmt: str | dict[str, str] = "parquet") -> None:
-    """Fail before any write when an input is missing or its stored types disagree.
+def check_inputs(inputs: Inputs) -> None:
+    """Fail before any write when an input or a column of it is missing or its stored types disagree.
 
-    Only the file listing and the parquet footers are read. JSON and CSV
-    inputs are only listed; their declared schema is applied while reading.
+    Of parquet only the footers are read; of JSON and CSV all rows, to find their fields.
     """
+    spark, input_dir = inputs.spark, inputs.input_dir
     for name, declared in SCHEMAS.items():
-        kind = format_of(name, fmt)
-        if kind != "parquet":
-            spark.read.text(f"{input_dir.rstrip('/')}/{name}.{kind}").limit(0).collect()
+        if format_of(name, inputs.fmt) != "parquet":
+            getattr(inputs, name)
             continue
         stored = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet").schema
         have = {f.name: f.dataType for f in stored.fields}
@@ -91,16 +90,16 @@ def check_inputs(spark: SparkSession, input_dir: str, fmt: str | dict[str, str]
 
 
 def load_staging_into(spark: SparkSession, input_dir: str, root: str, fmt: str | dict[str, str] = "parquet") -> list[tuple[str, int]]:
-    """Read the six inputs with declared schemas and replace the twelve staging tables.
+    """Read the six inputs and replace the twelve staging tables.
 
     ``fmt`` is the input format: parquet, json (JSON Lines) or csv; or a
     format per input, such as ``{"weather": "csv", "review": "json"}``, with
     parquet for those not named. Staging counts as loaded once all of its
     tables are.
     """
-    check_inputs(spark, input_dir, fmt)
-    _mark_staging(spark, root, False)
     inputs = Inputs(spark, input_dir, fmt)
+    check_inputs(inputs)
+    _mark_staging(spark, root, False)
     # Business, check-in and user rows each feed several staging tables; keep
     # them (memory, spilling to disk) so each is scanned once, then release.
     shared = {name: getattr(inputs, name).persist(StorageLevel.MEMORY_AND_DISK) for name in ("business", "checkin", "reviewer")}
@@ -153,9 +152,9 @@ def build_warehouse_from(spark: SparkSession, input_dir: str, root: str) -> list
     return counts
 
 
-def load_staging(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def load_staging(spark: SparkSession, input_dir: str, root: str | None = None, fmt: str | dict[str, str] = "parquet") -> DataFrame:
     """Load the six inputs into the twelve staging tables; one (table, rows) row each."""
-    return _counts(spark, load_staging_into(spark, input_dir, root or run_folder(spark, "warehouse")))
+    return _counts(spark, load_staging_into(spark, input_dir, root or run_folder(spark, "warehouse"), fmt))
 
 
 def build_warehouse(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
@@ -211,6 +210,48 @@ LOCAL_JDBC_URL = "jdbc:derby:memory:skyrate;create=true"
 LOCAL_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
+def database_settings(spark: SparkSession, url: str | None, properties: dict[str, str] | None) -> tuple[str, dict[str, str]]:
+    """Address and properties of the database: as given, else from the session's settings, else the embedded one."""
+    props = dict(properties or {})
+    if url is None:
+        url = spark.conf.get("spark.skyrate.jdbc.url", None)
+        driver = spark.conf.get("spark.skyrate.jdbc.driver", None)
+        if url is None:
+            url, driver = LOCAL_JDBC_URL, LOCAL_JDBC_DRIVER
+        if driver:
+            props.setdefault("driver", driver)
+    return url, props
+
+
+def load_staging_database(
+    spark: SparkSession,
+    input_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    readers: int = 8,
+) -> DataFrame:
+    """Load the twelve staging tables into a database and count the rows found there.
+
+    The schemas staging, clean and dwh are created if missing. Each table is
+    replaced in one step; tables of other names stay. ``readers`` is the
+    number of tasks that read a table back, each a range of its first column.
+    The database is chosen as for ``write_staging_jdbc``.
+    """
+    url, props = database_settings(spark, url, properties)
+    ensure_schemas(spark, url, props, [STAGING, CLEAN, WAREHOUSE])
+    counts = []
+    for name, df in staging.staging_tables(Inputs(spark, input_dir)).items():
+        replace_table(df, url, STAGING, name, props)
+        counts.append((name, read_staging_table(spark, df, url, name, props, readers).count()))
+    return _counts(spark, counts)
+
+
+def read_staging_table(spark: SparkSession, like: DataFrame, url: str, name: str, properties: dict[str, str], readers: int = 8) -> DataFrame:
+    """A staging table from the database, with the types of ``like``, whose keys also decide what each task reads."""
+    back = read_jdbc(spark, url, f"{STAGING}.{name}", properties, key_ranges(like, like.columns[0], readers))
+    return back.select(*[back[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in like.schema.fields])
+
+
 def write_staging_jdbc(
     spark: SparkSession,
     input_dir: str,
@@ -224,14 +265,7 @@ def write_staging_jdbc(
     ``spark.skyrate.jdbc.url`` (with ``spark.skyrate.jdbc.driver``), else an
     embedded in-process database. Credentials belong in ``properties``.
     """
-    props = dict(properties or {})
-    if url is None:
-        url = spark.conf.get("spark.skyrate.jdbc.url", None)
-        driver = spark.conf.get("spark.skyrate.jdbc.driver", None)
-        if url is None:
-            url, driver = LOCAL_JDBC_URL, LOCAL_JDBC_DRIVER
-        if driver:
-            props.setdefault("driver", driver)
+    url, props = database_settings(spark, url, properties)
     write_jdbc(Inputs(spark, input_dir).review, url, table, props, mode="overwrite")
     back = read_jdbc(spark, url, table, props)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["review"].fields])

@@ -1,13 +1,16 @@
-"""The six raw inputs, read with declared schemas (never inferred).
+"""The raw inputs: parquet tables with declared schemas, JSON Lines and CSV by the fields they hold.
 
-Declared schemas make a read cheap (no sampling pass over terabytes), stable
-(a field that happens to be missing in one file cannot change the table) and
-let the parquet reader prune columns and push filters into the scan.
+For parquet, declared schemas make a read cheap and stable and let the reader
+prune columns and push filters into the scan. Files of JSON or CSV decide for
+themselves which fields there are: a pass over the whole file finds them, so
+that none is lost, and a file without a column that is needed is refused.
+Declared types hold for the columns that have one; all others are text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -95,6 +98,9 @@ WEATHER_SCHEMA = _schema(
 )
 PRECIPITATION_SCHEMA = _schema(*[(c, S) for c in ["STATION", "NAME", "DATE", "PRCP", "SNOW"]])
 
+# Observations that a station may never make. JSON leaves out NULL fields, so a file can lack them altogether.
+SPARSE_COLUMNS = frozenset(["TMAX", "TMIN", "TAVG", "PRCP", "SNOW", *[code for code, _ in WEATHER_TYPES]])
+
 # The feeds that the staging tables are loaded from.
 SCHEMAS = {
     "business": BUSINESS_SCHEMA,
@@ -107,24 +113,54 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw input ``<input_dir>/<name>.<fmt>`` with its declared schema.
+    """Read one raw input ``<input_dir>/<name>.<fmt>``.
 
     ``fmt`` is ``parquet`` (the default), ``json`` (JSON Lines) or ``csv``
-    (header, comma-separated, all text; columns are bound by name).
+    (comma-separated with a header line; an empty field is NULL).
     """
     schema = PRECIPITATION_SCHEMA if name == "precipitation" else SCHEMAS[name]
     path = f"{input_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "json":
-        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+        strict = spark.read.option("mode", "FAILFAST")
+        found = strict.option("primitivesAsString", True).json(path).schema
+        return strict.schema(merged_schema(schema, found, path, SPARSE_COLUMNS)).json(path)
     if fmt == "csv":
-        # Only free text holds line breaks; other files can be cut into splits.
-        raw = spark.read.option("header", True).option("multiLine", name != "weather").csv(path)
-        return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+        raw = reader.option("multiLine", has_broken_lines(spark, path)).csv(path)
+        fields = merged_schema(schema, raw.schema, path).fields
+        return raw.select(*[raw[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in fields])
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def merged_schema(declared: T.StructType, found: T.StructType, path: str, sparse: frozenset[str] = frozenset()) -> T.StructType:
+    """Declared columns with their types, nested ones with the fields found, then all further columns that were found.
+
+    A declared column that wasn't found is an error, unless it is among ``sparse``.
+    """
+    there = {f.name: f for f in found.fields}
+    nested = {f.name for f in declared.fields if isinstance(f.dataType, T.StructType)}
+    missing = [f.name for f in declared.fields if f.name not in there and f.name not in nested | sparse]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    fields = []
+    for f in declared.fields:
+        if f.name in nested:  # rows without any nested field leave nothing of the column in the file
+            held = there[f.name].dataType if f.name in there else None
+            fields.append(T.StructField(f.name, held if isinstance(held, T.StructType) else T.StructType()))
+        else:
+            fields.append(f)
+    known = set(declared.fieldNames())
+    return T.StructType(fields + [f for f in found.fields if f.name not in known])
+
+
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text runs over the end of a line. Only then must a file be read by one task instead of in splits."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def format_of(name: str, fmt: str | dict[str, str]) -> str:
     """The format of one input, from one for all or one per input."""
     return fmt if isinstance(fmt, str) else fmt.get(name, "parquet")
@@ -137,9 +173,12 @@ class Inputs:
         self.spark = spark
         self.input_dir = input_dir
         self.fmt = fmt
+        self._frames: dict[str, DataFrame] = {}
 
     def _read(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.input_dir, name, format_of(name, self.fmt))
+        if name not in self._frames:  # finding the fields of a file takes a pass over it
+            self._frames[name] = read_input(self.spark, self.input_dir, name, format_of(name, self.fmt))
+        return self._frames[name]
 
     @property
     def business(self) -> DataFrame:

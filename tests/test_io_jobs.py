@@ -74,7 +74,7 @@ def test_json_feeds_load_and_export(spark, tmp_path):
         spark.read.parquet(f"{parquet_dir}/{name}.parquet").write.json(str(json_dir / f"{name}.json"))
     root = str(tmp_path / "wh")
     counts = {r[0]: r[1] for r in warehouse.load_staging_into(spark, str(json_dir), root, fmt="json")}
-    assert counts["stg_business_attributes"] == 30 and counts["stg_review"] == 6
+    assert counts["stg_business_attributes"] == 3 * 4 and counts["stg_review"] == 6  # four attributes occur in the file
     exported = {r.dataset: r.row_count for r in warehouse.export_feeds_csv(spark, str(json_dir), str(tmp_path / "csv"), fmt="json").collect()}
     assert exported == {"business": 3, "checkin": 2, "review": 6, "tip": 2, "user": 3}
 
@@ -94,3 +94,25 @@ def test_keyed_upsert_merges_only_changes_and_is_idempotent(spark, odd, tmp_path
     snapshots = spark.read.parquet(str(tmp_path / "t" / "log")).where("snapshot").select("version").distinct().count()
     assert snapshots >= 2
     assert table.current().count() == table.current().select("review_id").distinct().count()
+
+
+def test_database_load_replaces_all_tables_and_reads_back_unchanged(spark, tmp_path):
+    from skyrate.sources.jdbc import connection, key_ranges, read_jdbc, run_statement, tables_of
+
+    url, props = "jdbc:derby:memory:staging_test;create=true", {"driver": warehouse.LOCAL_JDBC_DRIVER}
+    # Text with awkward characters and a very long one, made up for the test.
+    rows = [(f"r{i}", "u1", "b1", "2019-01-01 00:00:00", 1.0, t, 0, 0, 0) for i, t in enumerate(["", None, " a'b\r\né \U0001f600 ", "x" * 100_000])]
+    folder = write_fixture(spark, {"review": rows})
+    with connection(spark, url, props) as opened:
+        run_statement(opened, "CREATE SCHEMA staging")
+        run_statement(opened, "CREATE TABLE staging.other (a INT)")
+    first = {r.table_name: r.row_count for r in warehouse.load_staging_database(spark, folder, url, props).collect()}
+    again = {r.table_name: r.row_count for r in warehouse.load_staging_database(spark, folder, url, props).collect()}
+    assert list(first) == warehouse.STAGING_TABLES and first == again
+    with connection(spark, url, props) as opened:
+        assert tables_of(opened, "staging") == {*warehouse.STAGING_TABLES, "other"}
+    for name, df in staging.staging_tables(Inputs(spark, folder)).items():
+        back = warehouse.read_staging_table(spark, df, url, name, props, readers=3)
+        assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty() and first[name] == df.count(), name
+    parts = key_ranges(Inputs(spark, folder).review, "review_id", 3)
+    assert [read_jdbc(spark, url, "staging.stg_review", props, [p]).count() for p in parts] == [1, 1, 2, 0]
