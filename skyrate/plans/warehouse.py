@@ -13,9 +13,12 @@ application; a rerun over the folders of a stopped run simply replaces them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrate.plans import clean, staging, star
@@ -23,7 +26,7 @@ from skyrate.session import run_folder
 from skyrate.sources.csv_export import read_csv_export, write_csv_gzip
 from skyrate.sources.inputs import SCHEMAS, Inputs, format_of
 from skyrate.sources.jdbc import ensure_schemas, key_ranges, read_jdbc, replace_table, write_jdbc
-from skyrate.sources.tables import read_table, table_path, validate_all, write_tables
+from skyrate.sources.tables import key_group, read_table, table_path, validate_all, write_grouped, write_tables
 
 STAGING = "staging"
 CLEAN = "clean"
@@ -173,6 +176,28 @@ def rerun_warehouse(spark: SparkSession, input_dir: str, root: str) -> DataFrame
     return _counts(spark, counts)
 
 
+GROUPED = "by_business"
+
+
+def store_tables_by_business(spark: SparkSession, input_dir: str, root: str | None = None, groups: int = 32) -> DataFrame:
+    """Store listings, reviews, tips and check-ins in groups of businesses; the stored rows per table and business.
+
+    The tables ``by_business.clean_*`` share their groups, so joins by business
+    need no shuffle. A business's group depends on its id and on ``groups``,
+    which should stay the same for the life of the tables: choose it so that a
+    group of the largest table fits a task.
+    """
+    inputs, root = Inputs(spark, input_dir), root or run_folder(spark, "by_business")
+    stg = staging.staging_tables(inputs)
+    tables = clean.clean_tables(stg)
+    counts = []
+    for name in ("clean_business", "clean_review", "clean_tip", "clean_checkin"):
+        stored = write_grouped(tables[name], root, GROUPED, name, "business_id", groups)
+        counts.append(stored.groupBy("business_id").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "business_id", key_group("business_id", groups).alias("business_group"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 EXPORT_DATASETS = ["business", "checkin", "review", "tip", "user"]
 
 

@@ -10,10 +10,16 @@ folders instead of failing on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyrate.session import run_folder
 
+OWNER = "skyrate.table"  # property of the catalog entries that this library may replace
+WRITERS = 4  # tasks that share the rows of a group when it is written
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -24,16 +30,46 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 
 
 def register_table(spark: SparkSession, root: str, layer: str, name: str) -> None:
-    """(Re)attach the folder of a table to the catalog as an external table.
+    """(Re)attach the folder of a table to the catalog as an external table; its files are left alone."""
+    ensure_layer(spark, layer)
+    release_name(spark, layer, name)
+    mark = f"TBLPROPERTIES ('{OWNER}' = 'true')"
+    location = table_path(root, layer, name).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet {mark} LOCATION '{location}'")
+
+
+def release_name(spark: SparkSession, layer: str, name: str) -> None:
+    """Take a table's name out of the catalog if this library put it there; a table of anybody else's makes this fail."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return
+    if spark.catalog.getTable(f"{layer}.{name}").tableType != "EXTERNAL":
+        raise ValueError(f"{layer}.{name} is a managed table; drop or rename it first")
+    if OWNER not in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES `{layer}`.`{name}`").collect()}:
+        raise ValueError(f"{layer}.{name} is an external table of somebody else; drop or rename it first")
+    spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+
+
+def write_grouped(df: DataFrame, root: str, layer: str, name: str, key: str, groups: int) -> DataFrame:
+    """Replace ``<layer>.<name>`` with ``df``, stored in ``groups`` groups of keys, and open it.
 
-    Only an external table of that name is replaced, which leaves its files
-    alone. A managed table holds its own data, so it makes this fail.
+    Joins and aggregates on ``key`` between tables with the same number of
+    groups read the groups as they lie. The rows of a group are written by a
+    few tasks, not one, so that a key with very many rows holds nobody up.
     """
+    spark = df.sparkSession
     ensure_layer(spark, layer)
-    if spark.catalog.tableExists(f"{layer}.{name}") and spark.catalog.getTable(f"{layer}.{name}").tableType != "EXTERNAL":
-        raise ValueError(f"{layer}.{name} is a managed table; drop or rename it first")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-    spark.catalog.createTable(f"{layer}.{name}", path=table_path(root, layer, name), source="parquet")
+    release_name(spark, layer, name)
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(WRITERS))
+    rows = df.withColumn("_share", share).repartition(key_group(key, groups), "_share").drop("_share")
+    path = f"{table_path(root, layer, name)}/{uuid4().hex}"  # new each time: a folder that readers may have open is never emptied
+    rows.write.format("parquet").bucketBy(groups, key).sortBy(key).option("path", path).saveAsTable(f"{layer}.{name}")
+    spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ('{OWNER}' = 'true')")
+    return spark.table(f"{layer}.{name}")
+
+
+def key_group(key: str, groups: int) -> Column:
+    """The number of the group that ``write_grouped`` stores a key in."""
+    return F.pmod(F.hash(key), F.lit(groups))
 
 
 def write_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> int:

@@ -41,6 +41,14 @@ def test_a_merge_does_not_read_the_stored_reviews(spark, sf0001, tmp_path, monke
         table.merge(batch)
 
 
+def test_external_tables_of_others_keep_their_place(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS others_layer")
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "theirs")).saveAsTable("others_layer.elsewhere")
+    with pytest.raises(ValueError, match="somebody else"):
+        write_table(spark.range(1), str(tmp_path), "others_layer", "elsewhere")
+    assert spark.table("others_layer.elsewhere").count() == 3
+
+
 def test_managed_tables_of_others_stay(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS others_layer")
     spark.range(3).write.mode("overwrite").saveAsTable("others_layer.kept")
