@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyrate.llm.tokens import binary_rows, gather, token_ids
+from skyrate.llm.tokens import binary_rows, gather, read_spec, token_batches
 from skyrate.session import run_folder
 
 BLOCK_TOKENS = 500_000
@@ -101,8 +101,8 @@ def write_archive(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
     their text, which also spreads them over partitions. A null text is empty.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    tokens = token_ids(ordered, tokenizer_path, "words", end_id)
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    spec = docs.sparkSession.sparkContext.broadcast(read_spec(docs.sparkSession, tokenizer_path))
+    id_type = ordered.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -121,7 +121,7 @@ def write_archive(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays(place + [pa.array([a.astype("<u4").tobytes()]) for a in arrays], names)
 
         held, size, number = [], 0, 0
-        for batch in batches:
+        for batch in token_batches(batches, spec.value, "words", end_id):
             held.append(batch)
             size += batch.column("ids").nbytes // 4
             if size >= BLOCK_TOKENS:
@@ -132,7 +132,7 @@ def write_archive(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
 
     names = ["part", "block", "n_tokens", "doc_ids", "doc_symbols", "rules", "rule_lengths", "symbols"]
     types = f"part int, block int, n_tokens long, doc_ids array<{id_type}>, doc_symbols binary, rules binary, rule_lengths binary, symbols binary"
-    tokens.mapInArrow(pack, types).write.parquet(path)
+    ordered.mapInArrow(pack, types).write.parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -161,6 +161,46 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(starts, ["part", "block"]).mapInArrow(unpack, f"doc_id {id_type}, start long, ids binary")
 
 
+def used_rules(rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Which rules the symbols need, directly or through other rules."""
+    used = np.zeros(len(rules), bool)
+    used[symbols[symbols >= FIRST_RULE] - FIRST_RULE] = True
+    for i in range(len(rules) - 1, -1, -1):
+        if used[i]:
+            for s in rules[i].tolist():
+                if s >= FIRST_RULE:
+                    used[s - FIRST_RULE] = True
+    return used
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """``doc_id`` and ``ids`` of the documents asked for; of their blocks only the symbols of these documents are expanded."""
+    blocks = spark.read.parquet(path)
+    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    wanted = set(doc_ids)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                kept, rules, lengths, symbols = (np.frombuffer(batch.column(k)[i].as_py(), "<u4").astype(np.int64) for k in ("doc_symbols", "rules", "rule_lengths", "symbols"))
+                held, rules = batch.column("doc_ids")[i].as_py(), rules.reshape(-1, 2)
+                at = [k for k, doc_id in enumerate(held) if doc_id in wanted]
+                end = np.cumsum(kept)
+                mine = np.concatenate([np.arange(end[k] - kept[k], end[k]) for k in at] or [np.zeros(0, np.int64)])
+                need = used_rules(rules, symbols[mine])
+                number = np.cumsum(need) - 1 + FIRST_RULE  # the rules left are numbered anew
+                few = np.where(rules[need] >= FIRST_RULE, number[np.maximum(rules[need] - FIRST_RULE, 0)], rules[need]) if need.any() else rules[:0]
+                own = symbols[mine]
+                own = np.where(own >= FIRST_RULE, number[np.maximum(own - FIRST_RULE, 0)], own) if need.any() else own
+                each = np.ones(len(own), np.int64)
+                each[own >= FIRST_RULE] = lengths[need][own[own >= FIRST_RULE] - FIRST_RULE]
+                sizes = np.add.reduceat(each, np.cumsum(kept[at]) - kept[at]) if at else each
+                yield pa.RecordBatch.from_arrays([pa.array([held[k] for k in at], batch.schema.field("doc_ids").type.value_type), binary_rows(expand(few, lengths[need], own), sizes)], ["doc_id", "ids"])
+
+    asked = F.array(*[F.lit(d) for d in doc_ids]).cast(f"array<{id_type}>")
+    return blocks.where(F.arrays_overlap("doc_ids", asked)).mapInArrow(fetch, f"doc_id {id_type}, ids binary")
+
+
 def archive_table(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None, path: str | None = None) -> DataFrame:
     """Archive every document of the table and report what the files hold."""
     path = path or run_folder(spark, "token_archive")

@@ -19,41 +19,58 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skyrate.llm.staging import staged
-from skyrate.llm.tokens import token_ids
+from skyrate.llm.tokens import read_spec, token_batches
 
+NUMBERS = [StructField("_part", LongType()), StructField("_within", LongType())]
 
-def cut_pieces(tokens: DataFrame, capacity: int = 1024) -> DataFrame:
+
+def cut_pieces(batches: Iterator[pa.RecordBatch], capacity: int = 1024) -> Iterator[pa.RecordBatch]:
     """Cut ``(doc_id, ids)`` into pieces of at most ``capacity`` ids.
 
     A document that fits stays whole. Of a longer one the first piece takes
     the remainder, so that all others are full. A document without ids has
-    no piece. Returns doc_id, piece, start (ids of the document before it),
+    no piece. Yields doc_id, piece, start (ids of the document before it),
     length and the piece's ids.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "ids": []}
-            for row, ids in enumerate(batch.column("ids").to_pylist()):
-                n = len(ids or b"") // 4
-                ends = range((n - 1) % capacity + 1, n + 1, capacity) if n else ()
-                for piece, end in enumerate(ends):
-                    start = 0 if piece == 0 else end - capacity
-                    for k, v in zip(rows, (row, piece, start, end - start, ids[4 * start : 4 * end])):
-                        rows[k].append(v)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows["row"], pa.int64())),
-                    pa.array(rows["piece"], pa.int32()), pa.array(rows["start"], pa.int64()),
-                    pa.array(rows["length"], pa.int64()), pa.array(rows["ids"], pa.binary()),
-                ],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
-
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    for batch in batches:
+        rows: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "ids": []}
+        for row, ids in enumerate(batch.column("ids").to_pylist()):
+            n = len(ids or b"") // 4
+            ends = range((n - 1) % capacity + 1, n + 1, capacity) if n else ()
+            for piece, end in enumerate(ends):
+                start = 0 if piece == 0 else end - capacity
+                for k, v in zip(rows, (row, piece, start, end - start, ids[4 * start : 4 * end])):
+                    rows[k].append(v)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(rows["row"], pa.int64())),
+                pa.array(rows["piece"], pa.int32()), pa.array(rows["start"], pa.int64()),
+                pa.array(rows["length"], pa.int64()), pa.array(rows["ids"], pa.binary()),
+            ],
+            ["doc_id", "piece", "start", "length", "ids"],
+        )
+
+
+def number_pieces(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Add the task (``_part``) and each piece's number among the task's pieces of its length (``_within``)."""
+    from pyspark import TaskContext
+
+    seen = np.zeros(capacity + 1, np.int64)
+    for batch in batches:
+        length = batch.column("length").to_numpy(zero_copy_only=False)
+        if len(length) and not (np.nanmin(length) >= 1 and np.nanmax(length) <= capacity and np.isfinite(length.astype(float)).all()):
+            raise ValueError(f"a length is not between 1 and {capacity}")
+        length = length.astype(np.int64)
+        order = np.argsort(length, kind="stable")
+        first = np.searchsorted(length[order], length[order])
+        within = np.empty(len(length), np.int64)
+        within[order] = np.arange(len(length)) - first + seen[length[order]]
+        seen += np.bincount(length, minlength=capacity + 1)
+        part = np.full(len(length), TaskContext.get().partitionId(), np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part), pa.array(within)], [*batch.schema.names, "_part", "_within"])
 
 
 def exact_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
@@ -147,20 +164,27 @@ def packing_plan(histogram: np.ndarray, capacity: int) -> pd.DataFrame:
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` between 1 and ``capacity``.
 
-    Columns of these two names are replaced; all others stay. Rows are
-    stored once so that ranks hold when a task is repeated. Ranks are counted
-    within a partition and length and shifted by the counts of the partitions
-    before, so no length is gathered in one task.
+    Columns of these two names are replaced; all others stay.
+    """
+    rows = pieces.drop("sequence_id", "offset")
+    numbered = StructType([*rows.schema.fields, *NUMBERS])
+    return place_pieces(rows.mapInArrow(lambda batches: number_pieces(batches, capacity), numbered), capacity)
+
+
+def place_pieces(numbered: DataFrame, capacity: int) -> DataFrame:
+    """Give numbered pieces their places. They are stored once, so that numbers hold when a task is repeated, and never shuffled.
+
+    A piece's rank among all of its length is its number in its task plus the
+    pieces of the tasks before. These sums are one short row per task; Spark
+    broadcasts them up to its limit and else joins them by task.
     """
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = staged(pieces.select(*kept, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")), "packing")
+    rows = staged(numbered, "packing")
     counts = rows.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select("_part", "length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    shifts = counts.select("_part", "length", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    shifts = staged(shifts.groupBy("_part").agg(F.map_from_entries(F.collect_list(F.struct("length", "_shift"))).alias("_shifts"), F.map_from_entries(F.collect_list(F.struct("length", "_n"))).alias("_counts")), "packing_ranks")
     histogram = np.zeros(capacity + 1, np.int64)
-    for row in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect():  # at most `capacity` rows
-        if row.length is None or not 1 <= row.length <= capacity:
-            raise ValueError(f"length {row.length} is not between 1 and {capacity}")
+    for row in shifts.select(F.explode("_counts").alias("length", "n")).groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most `capacity` rows
         histogram[row.length] = row.n
     plan = packing_plan(histogram, capacity)
     runs = rows.sparkSession.sparkContext.broadcast({k: plan[k].to_numpy(np.int64) for k in plan.columns})
@@ -172,16 +196,22 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         at = np.searchsorted(r["length"] * width + r["rank"], length.to_numpy() * width + rank.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": r["sequence"][at] + rank.to_numpy() - r["rank"][at], "offset": r["offset"][at]})
 
-    within = F.row_number().over(Window.partitionBy("_part", "length").orderBy("_row"))
-    ranked = rows.withColumn("_within", within).join(shifts, ["_part", "length"])
-    placed = ranked.withColumn("_place", place("length", (F.col("_within") - 1 + F.col("_shift")).cast("long")))
-    return placed.select(*kept, "_place.sequence_id", "_place.offset")
+    ranked = rows.join(shifts.select("_part", "_shifts"), "_part")
+    rank = F.col("_within") + F.element_at("_shifts", F.col("length"))
+    placed = ranked.withColumn("_place", place(F.col("length").cast("long"), rank))
+    return placed.select(*[c for c in numbered.columns if c not in ("_part", "_within")], "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Encode whole documents, close each with ``end_id``, cut and pack them; each piece keeps its ``ids``."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(cut_pieces(token_ids(docs, path, "spaces", end_id), capacity), capacity)
+    spec = spark.sparkContext.broadcast(read_spec(spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return number_pieces(cut_pieces(token_batches(batches, spec.value, "spaces", end_id), capacity), capacity)
+
+    source = docs.select("doc_id", "text")
+    types = StructType([source.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids binary").fields, *NUMBERS])
+    return place_pieces(source.mapInArrow(pieces, types), capacity)
 
 
 def pack_table(spark: SparkSession, input_dir: str) -> DataFrame:

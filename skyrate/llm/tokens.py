@@ -235,21 +235,14 @@ def worker_encoder(spec: str, cut: str) -> ChunkEncoder:
     return _encoders[key]
 
 
-def token_ids(docs: DataFrame, tokenizer_path: str, cut: str, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document its ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit), with ``end_id`` appended if given.
+def token_batches(batches: Iterator[pa.RecordBatch], spec: str, cut: str, end_id: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id`` and ``ids`` for batches of ``doc_id`` and ``text``, for use inside a task.
 
-    Whole texts are encoded whatever their length. A null text counts as
-    empty; null and repeated ids pass through; other columns are left out.
+    Whole texts are encoded whatever their length. A null text counts as empty.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(read_spec(docs.sparkSession, tokenizer_path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(spec.value, cut)
-        for batch in small_batches(batches, "text"):
-            ids, lengths = encoder.encode(batch.column("text").to_pylist())
-            if end_id is not None:
-                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binary_rows(ids, lengths)], ["doc_id", "ids"])
-
-    source = docs.selectExpr(f"`{id_col}` as doc_id", f"`{text_col}` as text")
-    return source.mapInArrow(encode, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids binary")
+    encoder = worker_encoder(spec, cut)
+    for batch in small_batches(batches, "text"):
+        ids, lengths = encoder.encode(batch.column("text").to_pylist())
+        if end_id is not None:
+            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binary_rows(ids, lengths)], ["doc_id", "ids"])

@@ -24,22 +24,46 @@ from skyrate.llm.tokens import binary_rows, gather, read_spec, small_batches, wo
 BLOCK_WORDS = 3_000_000
 
 
+def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers below 2^35 in as few bytes as each needs, seven bits a byte, and how many bytes that is."""
+    width = 1 + sum((values >= 1 << 7 * k).astype(np.int64) for k in range(1, 5))
+    start = np.cumsum(width) - width
+    out = np.zeros(int(width.sum()), np.uint8)
+    for k in range(5):
+        at = width > k
+        out[start[at] + k] = values[at] >> 7 * k & 127 | np.where(width[at] > k + 1, 128, 0)
+    return out, width
+
+
+def unpack_numbers(packed: np.ndarray) -> np.ndarray:
+    end = np.flatnonzero(packed < 128)
+    start = np.concatenate([[0], end[:-1] + 1]) if len(end) else end
+    values = np.zeros(len(end), np.int64)
+    for k in range(5):
+        at = start + k <= end
+        values[at] |= (packed[start[at] + k].astype(np.int64) & 127) << 7 * k
+    return values
+
+
 def word_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[tuple]:
     """Blocks of whole texts: number, doc ids, words of each text, each word's code, and the words by shard.
 
-    A code is the word's place in the shards' lists put one after another.
+    A shard lists its words from the most frequent on. A word's code is its
+    place in that list times the number of shards, plus the shard, so that
+    frequent words have small codes.
     """
     from pyspark import TaskContext
 
     def block() -> tuple:
         distinct = list(code)
         shard = np.fromiter((crc32(w) % shards for w in distinct), np.int64, len(distinct))
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
+        text = np.concatenate(codes)
+        order = np.lexsort((-np.bincount(text, minlength=len(distinct)), shard))
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        place = np.empty(len(order), np.int64)
+        place[order] = (np.arange(len(order)) - cuts[shard[order]]) * shards + shard[order]
         lists = {s: [distinct[i] for i in order[a:b]] for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a}
-        return (TaskContext.get().partitionId() << 32) + number, ids, sizes, place[np.concatenate(codes)], lists
+        return (TaskContext.get().partitionId() << 32) + number, ids, sizes, place[text], lists
 
     number, code, ids, sizes, codes, total = 0, {}, [], [], [np.zeros(0, np.int64)], 0
     for batch in small_batches(batches, "text"):
@@ -77,6 +101,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary = np.full(max(pieces.values()) + 1, "", object)
     vocabulary[list(pieces.values())] = list(pieces)
     spec, piece_of = spark.sparkContext.broadcast(text), spark.sparkContext.broadcast(vocabulary)  # as large as the vocabulary
+    narrow = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select("doc_id", "text")
     id_type = source.schema["doc_id"].dataType
@@ -93,23 +118,31 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 words = batch.column("words")[i].as_py()
                 ids, sizes = encoder.encode(words.decode().split("\n"))
                 columns = [batch.column("block").slice(i, 1), batch.column("shard").slice(i, 1), pa.array([crc32(words)], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([sizes.astype("<u4").tobytes()]), pa.array([ids.astype("<u4").tobytes()])], ["block", "shard", "check", "sizes", "ids"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([pack_numbers(sizes)[0].tobytes()]), pa.array([ids.astype(narrow).tobytes()])], ["block", "shard", "check", "sizes", "ids"])
 
     def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, sizes, codes, lists in word_blocks(batches, shards):
             check = sum(crc32(b"\n".join(w)) for w in lists.values())
-            columns = [pa.array([block] * len(ids), pa.int64()), pa.array([check] * len(ids), pa.int64()), pa.array(ids, arrow_id), binary_rows(codes, np.array(sizes))]
+            packed, width = pack_numbers(codes)
+            ends = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
+            texts = pa.array([packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+            columns = [pa.array([block] * len(ids), pa.int64()), pa.array([check] * len(ids), pa.int64()), pa.array(ids, arrow_id), texts]
             yield pa.RecordBatch.from_arrays(columns, ["block", "check", "doc_id", "codes"])
 
     def join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("shard")
         if len(texts) and sum(words["check"].to_pylist()) != texts["check"][0].as_py():
             raise ValueError("the documents changed between two reads; store them first")
-        size = np.frombuffer(b"".join(words["sizes"].to_pylist()), "<u4").astype(np.int64)
-        known = np.frombuffer(b"".join(words["ids"].to_pylist()), "<u4")
-        codes = texts["codes"].to_pylist()
-        counts = np.array([len(c) // 4 for c in codes], np.int64)
-        ids, each = gather(known, np.cumsum(size) - size, size, np.frombuffer(b"".join(codes), "<u4").astype(np.int64))
+        lists = [unpack_numbers(np.frombuffer(w, np.uint8)) for w in words["sizes"].to_pylist()]
+        size = np.concatenate([np.zeros(0, np.int64), *lists])
+        known = np.frombuffer(b"".join(words["ids"].to_pylist()), narrow).astype(np.uint32)
+        first = np.zeros(shards, np.int64)
+        first[words["shard"].to_pylist()] = np.cumsum([0, *map(len, lists)])[:-1]
+        packed = np.frombuffer(b"".join(texts["codes"].to_pylist()), np.uint8)
+        ends = np.cumsum([0, *map(len, texts["codes"].to_pylist())])
+        counts = np.diff(np.concatenate([[0], np.cumsum(packed < 128)])[ends])
+        codes = unpack_numbers(packed)
+        ids, each = gather(known, np.cumsum(size) - size, size, first[codes % shards] + codes // shards)
         ends = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(counts)])]
         decoded = pa.array([" ".join(piece_of.value[ids[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
         return pa.table({"doc_id": texts["doc_id"], "ids": binary_rows(ids, np.diff(ends)), "decoded": decoded})

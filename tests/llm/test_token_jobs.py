@@ -70,6 +70,16 @@ def test_archive_returns_every_token_in_order(spark, docs, tmp_path):
     assert [r.start for r in got] == np.cumsum([0] + [len(r.ids) // 4 for r in got])[:-1].tolist()
 
 
+def test_single_documents_come_back_without_their_block(spark, tmp_path, monkeypatch):
+    texts = ["the same words again and again " * 40, "other text", "", "the same words " * 90]
+    rows = spark.createDataFrame([(i, texts[i % 4]) for i in range(60)], "doc_id long, text string")
+    grammar.write_archive(rows, tokenizer_path(WORDS), f"{tmp_path}/archive")
+    every = {r.doc_id: bytes(r.ids) for r in grammar.read_archive(spark, f"{tmp_path}/archive").collect()}
+    for asked in ([3, 17, 41, 999], [2], [999]):
+        got = {r.doc_id: bytes(r.ids) for r in grammar.read_documents(spark, f"{tmp_path}/archive", asked).collect()}
+        assert got == {i: every[i] for i in asked if i in every}
+
+
 def test_grammar_shrinks_repeats_and_keeps_documents_apart():
     ids = np.array(([5, 6, 7, 8] * 50 + [1]) * 40 + [9, 9, 9, 9, 9, 1], np.uint32)
     last = ids == 1
