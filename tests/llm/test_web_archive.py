@@ -1,6 +1,8 @@
 """Web archives: every page comes back, and each record is a gzip member of its own."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 
 from skyrate.llm import warc
@@ -20,12 +22,27 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert {(r.page_id, r.refers_to) for r in rows if r.record_type == "revisit"} == {(3, 1), (4, 2), (6, 6)}
     assert sum(r.record_type == "response" for r in rows) == 5
 
-    files = {r.file: bytes(r.content) for r in spark.read.format("binaryFile").load(f"{tmp_path}/out/archive").select("file", "content").collect()}
+    digests = {r.page_id: r.payload_digest for r in rows}
+    assert digests == {i: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for i, _, h, _ in PAGES}
+
+    files = {r.file: bytes(r.content) for r in warc.archive_files(spark, f"{tmp_path}/out/archive").collect()}
     index = spark.read.parquet(f"{tmp_path}/out/index").collect()
-    assert len(index) == len(PAGES)
+    assert len({r.id for r in index}) == len(index) == len(PAGES)
     for r in index:
-        assert zlib.decompress(files[r.file][r.offset : r.offset + r.length], 31).startswith(b"WARC/1.1\r\n")
-    assert sum(gzip.decompress(f).count(b"WARC-Record-ID") for f in files.values()) == len(PAGES) - 1
+        record = zlib.decompress(files[r.file][r.offset : r.offset + r.length], 31)
+        assert record.startswith(b"WARC/1.1\r\n") and b"\r\nWARC-Date: 20" in record and r.id.encode() in record
+    assert sum(gzip.decompress(f).count(b"WARC-Record-ID") for f in files.values()) == len(PAGES)
+
+    asked = [r.id for r in index if r.id.endswith((":1>", ":5>"))]
+    found = {bytes(r.payload).decode() for r in warc.read_records(spark, f"{tmp_path}/out/archive", f"{tmp_path}/out/index", asked).collect()}
+    assert found == {PAGES[1][2], PAGES[4][2]}
+
+
+def test_payloads_with_many_copies_are_joined_apart(spark, monkeypatch):
+    monkeypatch.setattr(warc, "MANY_COPIES", 5)
+    pages = spark.createDataFrame([(i, "copy" if i % 2 else f"page {i // 4}") for i in range(40)], "page_id long, html string").repartition(3)
+    got = {r.page_id: r.first.page_id for r in warc.find_copies(warc.page_facts(pages)).collect()}
+    assert got == {i: 1 if i % 2 else i // 4 * 4 for i in range(40)}
 
 
 def test_streams_of_several_members_split_into_the_same_records():
