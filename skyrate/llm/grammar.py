@@ -88,10 +88,11 @@ def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> np.nd
             n = lengths[s - FIRST_RULE] if s >= FIRST_RULE else 1
             text[at : at + n] = text[start[s - FIRST_RULE] : start[s - FIRST_RULE] + n] if s >= FIRST_RULE else s
             at += n
-    known, code = np.unique(np.where(symbols < FIRST_RULE, symbols, 0), return_inverse=True)
-    code = np.where(symbols < FIRST_RULE, code, len(known) + symbols - FIRST_RULE)
-    ones = np.ones(len(known), np.int64)
-    return gather(np.concatenate([known.astype(np.uint32), text]), np.concatenate([np.arange(len(known)), len(known) + start]), np.concatenate([ones, lengths]), code)[0]
+    plain = symbols < FIRST_RULE
+    known = int(symbols[plain].max(initial=-1)) + 1  # tokens stand for themselves
+    code = np.where(plain, symbols, known + symbols - FIRST_RULE)
+    ones = np.ones(known, np.int64)
+    return gather(np.concatenate([np.arange(known, dtype=np.uint32), text]), np.concatenate([np.arange(known), known + start]), np.concatenate([ones, lengths]), code)[0]
 
 
 def write_archive(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
