@@ -76,7 +76,8 @@ class JoinedEncoder:
         """Whether each text is one that this encoder gets right."""
         joined = BREAK.join(texts)
         added = [a for a in self.added if a in joined]
-        return [m is not None and not any(a in t for a in added) for m, t in zip(map(self.plain, texts), texts)]
+        plain = [m is not None for m in map(self.plain, texts)]
+        return [p and not any(a in t for a in added) for p, t in zip(plain, texts)] if added else plain
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and each text's number of ids."""

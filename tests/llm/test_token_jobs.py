@@ -126,6 +126,18 @@ def test_communication_matrix_has_exact_margins_and_the_right_spread():
     assert huge.sum(axis=1).tolist() == [3 * 10**9, 10**9] and huge.sum(axis=0).tolist() == [2 * 10**9] * 2
 
 
+def test_drawn_counts_follow_the_law_at_every_size():
+    from math import comb
+
+    rng = np.random.default_rng(2)
+    drawn = np.bincount([sharding.hypergeometric(9, 6, 7, rng) for _ in range(20_000)], minlength=8) / 20_000
+    assert np.allclose(drawn, [comb(9, k) * comb(6, 7 - k) / comb(15, 7) if k else 0 for k in range(8)], atol=0.015)
+    good, rest, take = 3 * 10**10, 10**10, 10**8
+    huge = np.array([sharding.hypergeometric(good, rest, take, rng) for _ in range(300)])
+    spread = np.sqrt(take * 0.75 * 0.25)
+    assert abs(huge.mean() - 0.75 * take) < 0.3 * spread and abs(huge.std() / spread - 1) < 0.2
+
+
 def test_shards_hold_all_rows_in_gapless_slots(spark, docs):
     rows = sharding.shuffle_into_shards(docs, 5).collect()
     assert sorted((r.doc_id, hashlib.md5((r.text or "-").encode()).hexdigest()) for r in rows if r.doc_id is not None) == sorted(
