@@ -131,3 +131,20 @@ def test_json_and_csv_inputs_read_with_declared_schema(spark, odd, tmp_path):
     assert back.schema == review.schema
     assert back.exceptAll(review).isEmpty() and review.exceptAll(back).isEmpty()
     assert isinstance(back.schema["stars"].dataType, T.DoubleType)
+
+
+def test_regex_match_rows_drops_rows_without_a_match(spark):
+    from skyrate.operators.reshape import regex_match_rows
+
+    rows = spark.createDataFrame([("RENO INTERNATIONAL, NV",), ("ELKO, NV",), (None,), ("\nA INTERNATIONAL",)], "name string")
+    got = regex_match_rows(rows, "name", r"(?s)^(.+)INTERNATIONAL", 1, "city").collect()
+    assert {(r.name, r.city) for r in got} == {("RENO INTERNATIONAL, NV", "RENO "), ("\nA INTERNATIONAL", "\nA ")}
+
+
+def test_distinct_rows_and_sort_by_day(spark):
+    from skyrate.operators.relational import distinct_rows, sort_nulls_last
+
+    rows = spark.createDataFrame([(2, None), (1, "2019-01-02"), (3, "2019-01-01"), (1, "2019-01-02"), (4, None)], "id long, day string").repartition(3)
+    assert distinct_rows(rows).count() == 4
+    days = [r.day for r in sort_nulls_last(rows, "day").collect()]
+    assert days == ["2019-01-01", "2019-01-02", "2019-01-02", None, None]
