@@ -96,6 +96,7 @@ def pagerank(
         stats = propagated.join(previous.withColumnRenamed("y", "y_old"), "id")
         total, change = stats.agg(F.sum("y"), F.sum(F.abs(F.col("y") - F.col("y_old")))).first()
         rank = propagated.select("id", (F.col("y") + F.lit((1.0 - (total or 0.0)) / n)).alias("rank"))
+        previous.unpersist()  # the new scores are there, so the last ones aren't needed any more
         previous = propagated
         if i > 0 and change is not None and 2 * change < tol:
             break
