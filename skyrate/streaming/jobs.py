@@ -6,9 +6,9 @@ keeps its state and progress in a checkpoint folder under the shared
 call consumes everything that has arrived and stops. Restarting with the
 same checkpoint resumes after the last committed micro-batch:
 
-* aggregates keep their running state in the state store and write the
-  whole (bounded) result table per micro-batch, so a replayed batch writes
-  the same content again;
+* aggregates keep their running state in the state store and write only the
+  keys that a micro-batch changed, into a folder of that batch, so a replayed
+  batch replaces its own rows; readers take the latest row of each key;
 * the fact stream appends through the file sink, whose commit log makes
   each batch land exactly once;
 * the upsert merges each batch with the winner rule, which is idempotent.
@@ -27,18 +27,18 @@ from skyrate.plans.weather import city_day_flags, summarise_effect
 from skyrate.session import run_folder
 from skyrate.sources.inputs import SCHEMAS, Inputs
 
+FILES_PER_BATCH = 1000
+
 
 def read_feed_stream(
-    spark: SparkSession, input_dir: str, name: str, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, input_dir: str, name: str, source: str | None = None, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the parquet files of one feed.
+    """Stream the parquet files of one feed, a backlog in batches of ``files_per_trigger`` files.
 
     ``source`` is a folder (or glob) that receives new files of the feed;
     without it the feed's table ``<input_dir>/<name>.parquet`` is streamed.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(source or f"{input_dir.rstrip('/')}/{name}.parquet*")
 
 
@@ -47,11 +47,20 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _replace_result(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _keep_counts(counts: DataFrame, work: str) -> DataFrame:
+    """Run a streaming aggregate and return the latest row of each of its keys.
+
+    The first two columns of ``counts`` are the key.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
 
-    return write
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
+    key, values = counts.columns[:2], counts.columns[2:]
+    changes = counts.sparkSession.read.parquet(f"{work}/changes")
+    latest = changes.groupBy(*key).agg(F.max(F.struct("batch", *values)).alias("latest"))
+    return latest.select(*key, *[f"latest.{v}" for v in values])
 
 
 def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
@@ -86,26 +95,20 @@ def stream_review_city_daily_counts(spark: SparkSession, input_dir: str, source:
     """Live review count, star sum and rated count per business city and day."""
     work = _work(spark, work_dir, "stream_city_daily")
     agg = review_city_day_stream(read_feed_stream(spark, input_dir, "review", source), Inputs(spark, input_dir).business)
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{work}/result")), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return _keep_counts(agg, work)
 
 
 def stream_weather_effect(spark: SparkSession, input_dir: str, source: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Weather-versus-rating summary kept current as reviews stream in.
 
-    The running state is the per-(city, day) review totals; each micro-batch
-    joins that bounded table to the static city-day weather flags.
+    The stream keeps the review totals of each city and day, which are then
+    joined to the weather flags of these days.
     """
     work = _work(spark, work_dir, "stream_weather_effect")
     inputs = Inputs(spark, input_dir)
     flags = city_day_flags(inputs.weather)
     agg = review_city_day_stream(read_feed_stream(spark, input_dir, "review", source), inputs.business)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summarise_effect(batch, flags).write.mode("overwrite").parquet(f"{work}/result")
-
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return summarise_effect(_keep_counts(agg, work), flags)
 
 
 def stream_fact_reviews(spark: SparkSession, input_dir: str, source: str | None = None, work_dir: str | None = None) -> DataFrame:
@@ -138,8 +141,7 @@ def stream_checkin_daily_counts(spark: SparkSession, input_dir: str, source: str
     agg = times.groupBy("business_id", F.to_date(strict_timestamp_ntz("t")).alias("day")).agg(
         F.count(F.lit(1)).alias("checkin_count")
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{work}/result")), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return _keep_counts(agg, work)
 
 
 def stream_tip_dedupe_counts(spark: SparkSession, input_dir: str, source: str | None = None, work_dir: str | None = None) -> DataFrame:
@@ -155,8 +157,7 @@ def stream_tip_dedupe_counts(spark: SparkSession, input_dir: str, source: str |
     agg = tips.groupBy("business_id", F.to_date(strict_timestamp_ntz("date")).alias("day")).agg(
         F.count(F.lit(1)).alias("tip_count"), F.sum("compliment_count").alias("compliment_total")
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(f"{work}/result")), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return _keep_counts(agg, work)
 
 
 def stream_review_window_watermark(
@@ -166,7 +167,9 @@ def stream_review_window_watermark(
 
     A window is emitted once the watermark (latest event time minus
     ``delay``) passes its end; reviews arriving later than that are dropped,
-    which bounds the state to the open windows.
+    which bounds the state to the open windows. Windows that are still open at
+    the end of a run are not in the result; a later run with more reviews
+    emits them.
     """
     work = _work(spark, work_dir, "stream_window_watermark")
     cities = Inputs(spark, input_dir).business.select("business_id", "city")

@@ -63,6 +63,18 @@ def test_tip_dedupe_restart(spark, sf0001):
     assert_same_rows(out, sf0001, jobs.STREAM_TIP_DEDUPE_COUNTS_SQL)
 
 
+def test_a_batch_writes_only_the_keys_that_it_changed(spark, tmp_path):
+    from skyrate.sources.inputs import SCHEMAS
+
+    feed, work = tmp_path / "feed", str(tmp_path / "work")
+    batches = [[("b1", "2019-01-01 10:00:00, 2019-01-02 10:00:00"), ("b2", "2019-01-01 10:00:00")], [("b1", "2019-01-02 23:59:59")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["checkin"]).coalesce(1).write.parquet(str(feed / f"part{i}"))
+        out = jobs.stream_checkin_daily_counts(spark, "", source=str(feed / "part*"), work_dir=work)
+    assert {(r.business_id, str(r.day), r.checkin_count) for r in out.collect()} == {("b1", "2019-01-01", 1), ("b1", "2019-01-02", 2), ("b2", "2019-01-01", 1)}
+    assert spark.read.parquet(f"{work}/changes").groupBy("batch").count().orderBy("batch").collect() == [(0, 3), (1, 1)]
+
+
 def test_checkin_counts(spark, sf0001):
     out = jobs.stream_checkin_daily_counts(spark, sf0001, work_dir=tempfile.mkdtemp())
     assert_same_rows(out, sf0001, jobs.STREAM_CHECKIN_DAILY_COUNTS_SQL)
@@ -83,7 +95,9 @@ def test_window_watermark_counts_are_within_batch(spark, sf0001):
 
     _, rows = duckdb_rows(sf0001, batch)
     full = {(r[0], r[1]): r[2] for r in rows}
-    for city, day, n in out.collect():
+    rows = out.collect()
+    assert len(rows) > len(full) / 2
+    for city, day, n in rows:
         assert n <= full[(city, day)]
 
 
