@@ -283,16 +283,18 @@ def write_staging_jdbc(
     url: str | None = None,
     table: str = "stg_review",
     properties: dict[str, str] | None = None,
+    readers: int = 8,
 ) -> DataFrame:
-    """Replace a database table with the staged reviews over JDBC and read it back.
+    """Replace a database table with the staged reviews over JDBC and read it back in parallel, by ranges of the review id.
 
     The URL comes from the argument, else the session setting
     ``spark.skyrate.jdbc.url`` (with ``spark.skyrate.jdbc.driver``), else an
     embedded in-process database. Credentials belong in ``properties``.
     """
     url, props = database_settings(spark, url, properties)
-    write_jdbc(Inputs(spark, input_dir).review, url, table, props, mode="overwrite")
-    back = read_jdbc(spark, url, table, props)
+    reviews = Inputs(spark, input_dir).review
+    write_jdbc(reviews, url, table, props, mode="overwrite")
+    back = read_jdbc(spark, url, table, props, key_ranges(reviews, "review_id", readers))
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["review"].fields])
 
 

@@ -239,6 +239,12 @@ def test_a_review_of_rare_words_has_a_theme(spark, tmp_path):
     assert [got[f"r{i}"].topic is None for i in range(5)] == [False] * 4 + [True]
 
 
+def test_keys_are_numbered_without_gaps(spark):
+    rows = spark.createDataFrame([(k,) for k in [None, "", *"abcdefgh" * 3]], "key string").repartition(5)
+    got = {r.key: r.place for r in learning.numbered(rows, "key", "place").collect()}
+    assert set(got) == {"", *"abcdefgh"} and sorted(got.values()) == list(range(9))
+
+
 def test_recommendations_fill_the_list_for_heavy_reviewers(spark, sf001):
     rows = learning.business_recommendations(spark, sf001).collect()
     _, n_business = duckdb_rows(sf001, "WITH " + CURRENT_REVIEWS + " SELECT count(DISTINCT r.business_id) FROM current_reviews r JOIN business b ON b.business_id = r.business_id WHERE r.stars IS NOT NULL")
