@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyrate.operators.relational import numbered
+
 
 def symmetric(edges: DataFrame) -> DataFrame:
     """Both directions of every edge ``(src, dst)``, self-loops removed, distinct."""
@@ -60,49 +62,55 @@ def _small_star(e: DataFrame) -> DataFrame:
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
+def numbered_edges(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct edges between different vertices, as the numbers ``v`` that ``ids`` gives their ends."""
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    e = e.join(ids.toDF("dst", "_to"), "dst").select("src", "_to")
+    return e.join(ids.toDF("src", "_from"), "src").select(F.col("_from").alias("src"), F.col("_to").alias("dst"))
+
+
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None, max_iter: int = 300,
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """Stationary PageRank with uniform teleport; dangling vertices spread uniformly.
 
-    Each step is one join of the edge list with the current scores and one
-    sum per target vertex. The teleport and dangling share is folded into a
-    single scalar per step, ``(1 - sum of propagated score) / N``, which keeps
-    the scores summing to one. Stops when the L1 change falls below ``tol``
-    (by default ``1e-6 / N``, well inside a relative error of 1e-4 per score).
-    Every few steps the scores are checkpointed to keep the plan short.
+    Vertices are numbered, and the edges lie in memory by their source, so a
+    step only moves the scores and one sum per target vertex. The teleport
+    and dangling share is folded into a single scalar per step, ``(1 - sum of
+    propagated score) / N``, which keeps the scores summing to one. Every few
+    steps the scores are checkpointed to keep the plan short.
+
+    Stops when no score can be off by more than the share ``tol`` of itself: if
+    no score changed by more than c, none is further than c * N / (1 - damping)
+    times itself from its limit. That takes no more steps in a larger graph.
     """
-    ids = vertices.select(F.col("id")).distinct().checkpoint(eager=True)
+    ids = numbered(vertices, "id", "v", nulls=True)
     n = ids.count()
     if n == 0:
         return ids.select("id", F.lit(None).cast("double").alias("rank"))
-    tol = tol if tol is not None else 1e-6 / n
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = e.join(out_deg, "src").checkpoint(eager=True)
-    rank = ids.select("id", F.lit(1.0 / n).alias("rank"))
-    previous = ids.select("id", F.lit(0.0).alias("y"))
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = numbered_edges(ids, edges).repartition(parts, "src").persist()
+    out_deg = e.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
+    scores = ids.select("v").join(out_deg, "v", "left").select("v", "deg", F.lit(0.0).alias("y")).checkpoint(eager=True)
+    rest = 1.0 / n  # what every vertex has besides its propagated score
     for i in range(max_iter):
-        contrib = (
-            e.join(rank.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") / F.col("deg")).alias("c"))
-        )
-        propagated = ids.join(contrib, "id", "left").select("id", (damping * F.coalesce("c", F.lit(0.0))).alias("y"))
-        propagated = propagated.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else propagated.cache()
-        # One action per step: the propagated total, and the L1 change of the
-        # propagated part, which bounds the change of the scores by twice itself.
-        stats = propagated.join(previous.withColumnRenamed("y", "y_old"), "id")
-        total, change = stats.agg(F.sum("y"), F.sum(F.abs(F.col("y") - F.col("y_old")))).first()
-        rank = propagated.select("id", (F.col("y") + F.lit((1.0 - (total or 0.0)) / n)).alias("rank"))
-        previous.unpersist()  # the new scores are there, so the last ones aren't needed any more
-        previous = propagated
-        if i > 0 and change is not None and 2 * change < tol:
+        shares = scores.where("deg is not null").select(F.col("v").alias("src"), ((F.col("y") + rest) / F.col("deg")).alias("share"))
+        sums = e.join(shares, "src").groupBy(F.col("dst").alias("v")).agg(F.sum("share").alias("c"))
+        moved = scores.join(sums, "v", "left").select("v", "deg", (damping * F.coalesce("c", F.lit(0.0))).alias("y"), F.col("y").alias("y_old"))
+        moved = moved.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else moved.persist()
+        total, change = moved.agg(F.sum("y"), F.max(F.abs(F.col("y") - F.col("y_old")))).first()
+        rest = (1.0 - total) / n
+        scores.unpersist()  # the new scores are there, so the last ones aren't needed any more
+        scores = moved
+        if 2 * change * n <= tol * (1 - damping):  # the change of ``rest`` is at most that of the propagated scores
             break
     else:
         raise RuntimeError(f"the scores did not settle within {max_iter} steps")
-    return rank
+    out = ids.join(scores, "v").select("id", (F.col("y") + rest).alias("rank")).checkpoint(eager=True)
+    scores.unpersist()
+    e.unpersist()
+    return out
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrate.operators.graph import connected_components, pagerank, symmetric, triangle_counts
-from skyrate.plans.staging import user_friends
+from skyrate.functions.text import split_literal
+from skyrate.operators.graph import connected_components, pagerank, triangle_counts
+from skyrate.plans.staging import LIST_SEPARATOR
 from skyrate.session import shared_dir
 from skyrate.sources.inputs import Inputs
 
@@ -22,15 +23,10 @@ def user_vertices(reviewer: DataFrame) -> DataFrame:
 
 def friend_edges(reviewer: DataFrame) -> DataFrame:
     """Directed, distinct edges ``(src, dst)`` between different known users."""
-    listed = user_friends(reviewer).select(F.col("user_id").alias("src"), F.col("value").alias("dst"))
-    known = user_vertices(reviewer)
-    return (
-        listed.where(F.col("src") != F.col("dst"))
-        .join(known.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        .join(known.withColumnRenamed("id", "src"), "src", "left_semi")
-        .select("src", "dst")
-        .distinct()
-    )
+    friends = F.array_distinct(split_literal(F.col("friends"), LIST_SEPARATOR))
+    listed = reviewer.select(F.col("user_id").alias("src"), F.explode(friends).alias("dst")).where(F.col("src") != F.col("dst"))
+    known = user_vertices(reviewer).withColumnRenamed("id", "dst")
+    return listed.join(known, "dst", "left_semi").select("src", "dst").distinct()  # who lists friends is known
 
 
 def friend_degrees(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,8 +76,9 @@ def reviewer_influence_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def friend_triangle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Friendship triangles each known user belongs to (undirected graph)."""
+    shared_dir(spark)
     reviewer = Inputs(spark, input_dir).reviewer
-    tc = triangle_counts(user_vertices(reviewer), symmetric(friend_edges(reviewer)))
+    tc = triangle_counts(user_vertices(reviewer), friend_edges(reviewer))
     return tc.select(F.col("id").alias("user_id"), "triangle_count")
 
 

@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from compare import duckdb_rows
+from pyspark.sql import functions as F
 
+from skyrate.operators.graph import pagerank
 from skyrate.plans import friends, learning, reviews
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
 
@@ -138,6 +140,17 @@ def test_pagerank_matches_power_iteration(spark, sf0001):
         assert abs(got[u] - r[i]) <= 1e-4 * r[i]
 
 
+def test_pagerank_takes_no_more_steps_in_a_larger_graph(spark):
+    n, d = 3000, 0.3
+    base = spark.range(n // 3).select((F.col("id") * 3).alias("i"))  # parts in which a and b name each other and c names a
+    edges = base.selectExpr("stack(3, i, i + 1, i + 1, i, i + 2, i) as (src, dst)").selectExpr("string(src)", "string(dst)")
+    got = {int(r.id): r["rank"] for r in pagerank(spark.range(n).select(F.col("id").cast("string")), edges, damping=d, max_iter=15).collect()}
+    c = (1 - d) / n
+    a = (c + d * c + d * c) / (1 - d * d)
+    want = [a, c + d * a, c]
+    assert len(got) == n and all(abs(r - want[i % 3]) <= 1e-6 * r for i, r in got.items())
+
+
 def test_approx_distinct_reviewers_within_five_percent(spark, sf001):
     got = {r.city: r.reviewer_estimate for r in reviews.approx_distinct_reviewers_per_city(spark, sf001).collect()}
     _, rows = duckdb_rows(
