@@ -8,7 +8,7 @@ the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrate.operators.relational import numbered
@@ -116,28 +116,29 @@ def pagerank(
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Triangles per vertex of an undirected simple graph.
 
-    Edges are oriented from the lower to the higher (degree, id) vertex, so
+    Edges are oriented from the lower to the higher (degree, number) vertex, so
     every vertex has at most sqrt(2m) out-neighbours and those lists are
-    safe to gather. A triangle a<b<c is found exactly once, on edge (a, b),
-    as the common out-neighbour c; each of a, b and c is then credited once.
+    safe to gather. A triangle a<b<c is found exactly once: a sends b those
+    of its out-neighbours that come after b, and c is among them and among b's
+    own; each of a, b and c is then credited once.
     """
-    sym = symmetric(edges)
-    deg = sym.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    rank_of = deg.select(F.col("src").alias("v"), F.struct("d", "src").alias("r"))
-    ranked = (
-        sym.join(rank_of.withColumnRenamed("v", "src").withColumnRenamed("r", "rs"), "src")
-        .join(rank_of.withColumnRenamed("v", "dst").withColumnRenamed("r", "rd"), "dst")
-        .where(F.col("rs") < F.col("rd"))
-        .select("src", "dst")
-    )
-    out_lists = ranked.groupBy("src").agg(F.collect_set("dst").alias("out"))
-    pairs = ranked.join(out_lists.withColumnRenamed("out", "out_a"), "src").join(
-        out_lists.select(F.col("src").alias("dst"), F.col("out").alias("out_b")), "dst"
-    )
-    tri = pairs.select("src", "dst", F.explode(F.array_intersect("out_a", "out_b")).alias("third"))
-    credits = tri.select(F.explode(F.array("src", "dst", "third")).alias("id"))
-    counts = credits.groupBy("id").agg(F.count(F.lit(1)).alias("triangle_count"))
-    all_ids = vertices.select("id").distinct()
-    return all_ids.join(counts, "id", "left").select(
-        "id", F.coalesce("triangle_count", F.lit(0)).cast("bigint").alias("triangle_count")
-    )
+    ids = numbered(vertices, "id", "v", nulls=True)
+    e = numbered_edges(ids, edges).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    degree = e.select(F.explode(F.array("a", "b")).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("d"))
+    place = degree.select("v", F.shiftleft("d", 32).bitwiseOR(F.col("v").cast("long")).alias("place"))  # orders by degree, then number
+    ranked = e.join(place.toDF("a", "_a"), "a").select("b", "_a").join(place.toDF("b", "_b"), "b")
+    ranked = ranked.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high"))
+
+    def number(c: Column) -> Column:
+        return c.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+    lists = ranked.groupBy("low").agg(F.sort_array(F.collect_list("high")).alias("out"))
+    lists = lists.select(number(F.col("low")).alias("a"), F.transform("out", number).alias("out"))
+    sent = lists.select("a", "out", F.posexplode("out").alias("i", "b")).where(F.col("i") + 1 < F.size("out"))
+    sent = sent.select("a", "b", F.slice("out", F.col("i") + 2, F.size("out")).alias("after"))
+    found = sent.join(lists.toDF("b", "out"), "b").select("a", "b", F.array_intersect("after", "out").alias("c")).where(F.size("c") > 0)
+    n = F.size("c").cast("long")
+    ends = F.array(F.struct(F.col("a").alias("v"), n.alias("n")), F.struct(F.col("b").alias("v"), n.alias("n")))
+    thirds = F.transform("c", lambda v: F.struct(v.alias("v"), F.lit(1).cast("long").alias("n")))
+    counts = found.select(F.inline(F.concat(ends, thirds))).groupBy("v").agg(F.sum("n").alias("triangle_count"))
+    return ids.join(counts, "v", "left").select("id", F.coalesce("triangle_count", F.lit(0)).cast("bigint").alias("triangle_count"))

@@ -9,7 +9,7 @@ import pytest
 from compare import duckdb_rows
 from pyspark.sql import functions as F
 
-from skyrate.operators.graph import pagerank
+from skyrate.operators.graph import numbered_edges, pagerank, triangle_counts
 from skyrate.plans import friends, learning, reviews
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
 
@@ -151,6 +151,18 @@ def test_pagerank_takes_no_more_steps_in_a_larger_graph(spark):
     assert len(got) == n and all(abs(r - want[i % 3]) <= 1e-6 * r for i, r in got.items())
 
 
+def test_triangles_are_counted_on_numbered_vertices(spark):
+    names = ["ann", "bob", "cid", "dan", "eve", None]
+    vertices = spark.createDataFrame([(v,) for v in names * 2], "id string")
+    pairs = [("ann", "bob"), ("bob", "ann"), ("bob", "cid"), ("cid", "ann"), ("dan", "ann"), ("bob", "dan"), ("eve", "eve"), ("eve", "ann"), ("ann", "bob")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    numbers = spark.createDataFrame(list(zip(names, range(6))), "id string, v int")
+    moved = numbered_edges(numbers, edges)
+    assert [t for _, t in moved.dtypes] == ["int", "int"]
+    assert sorted(map(tuple, moved.collect())) == sorted({(names.index(a), names.index(b)) for a, b in pairs if a != b})
+    assert {r.id: r.triangle_count for r in triangle_counts(vertices, edges).collect()} == {"ann": 2, "bob": 2, "cid": 1, "dan": 1, "eve": 0, None: 0}
+
+
 def test_approx_distinct_reviewers_within_five_percent(spark, sf001):
     got = {r.city: r.reviewer_estimate for r in reviews.approx_distinct_reviewers_per_city(spark, sf001).collect()}
     _, rows = duckdb_rows(
