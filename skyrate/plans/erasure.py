@@ -1,14 +1,16 @@
 """Erase users from every stored table, other people's friend lists included.
 
 Only the tables that can name a user are rewritten, through the same builders
-that made them. Each is first stored without the users beside the warehouse
-and then put in the old one's place, which removes the old files. A run that
-stops in between can be run again with the same requests: each table is either
-as it was or free of the users, and both come out alike.
+that made them. Staged users, reviews and tips are first stored without the
+users beside the warehouse and then put in the old ones' place, which removes
+the old files. All other tables are built from them once more, straight into
+their place, so a run that stops while it writes those can be run again with the
+same requests and ends the same.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from skyrate.sources.tables import read_table, stored, write_table
 
 NO_FRIENDS = "None"
 # Tables that name users, each after those that it is built from.
+SOURCES = ["stg_user", "stg_review", "stg_tip"]  # all others are built from these
 STAGED = ["stg_review", "stg_tip", "stg_user", "stg_user_friends", "stg_user_elite_years"]
 CLEANED = ["clean_review", "clean_tip", "clean_user", "clean_user_friends", "clean_user_elite_years"]
 STARS = ["dim_users", "fact_reviews"]
@@ -40,6 +43,16 @@ def without_users(users: DataFrame, requests: DataFrame) -> DataFrame:
     return changed.select(*users.columns)
 
 
+def rows_found(spark: SparkSession, root: str, layer: str, name: str) -> int | None:
+    """Rows of a stored table; none for a table built from others that a stopped run left without files."""
+    try:
+        return read_table(spark, root, layer, name).count()
+    except AnalysisException as error:
+        if name in SOURCES or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def erase_users(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """Erase the users with the ``user_id`` values of ``requests`` from the 28 tables under ``root``.
 
@@ -49,27 +62,22 @@ def erase_users(spark: SparkSession, root: str, requests: DataFrame) -> DataFram
     """
     requests = stored(requests.select("user_id").where("user_id is not null").distinct(), "erasure_requests")
     layers = {warehouse.STAGING: warehouse.STAGING_TABLES, warehouse.CLEAN: warehouse.CLEAN_TABLES, warehouse.WAREHOUSE: warehouse.STAR_TABLES}
-    before = {name: read_table(spark, root, layer, name).count() for layer, names in layers.items() for name in names}
-
-    def replace(layer: str, frames: dict[str, DataFrame]) -> None:
-        beside = {name: stored(df, "without_users") for name, df in frames.items()}  # all are complete before any is replaced
-        for name, df in beside.items():
-            write_table(df, root, layer, name)
-
-    stg = {name: read_table(spark, root, warehouse.STAGING, name) for name in warehouse.STAGING_TABLES}
+    before = {name: rows_found(spark, root, layer, name) for layer, names in layers.items() for name in names}
+    stg = {name: read_table(spark, root, warehouse.STAGING, name) for name in SOURCES}
     users = stored(without_users(stg["stg_user"], requests), "users_without")
-    replace(warehouse.STAGING, {
-        "stg_review": stg["stg_review"].join(requests, "user_id", "left_anti").select(*stg["stg_review"].columns),
-        "stg_tip": stg["stg_tip"].join(requests, "user_id", "left_anti").select(*stg["stg_tip"].columns),
-        "stg_user_friends": staging.user_friends(users), "stg_user_elite_years": staging.user_elite_years(users), "stg_user": users,
-    })
+    staged = {name: stored(stg[name].join(requests, "user_id", "left_anti").select(*stg[name].columns), "without_users") for name in ("stg_review", "stg_tip")}
+    staged |= {"stg_user_friends": staging.user_friends(users), "stg_user_elite_years": staging.user_elite_years(users), "stg_user": users}
+    for name in STAGED:  # what reads a table that it replaces is complete beside it by now
+        write_table(staged[name], root, warehouse.STAGING, name)
     cleaned = clean.clean_tables({name: read_table(spark, root, warehouse.STAGING, name) for name in warehouse.STAGING_TABLES})
-    replace(warehouse.CLEAN, {name: cleaned[name] for name in CLEANED})
+    for name in CLEANED:
+        write_table(cleaned[name], root, warehouse.CLEAN, name)
     stars = star.star_tables({name: read_table(spark, root, warehouse.CLEAN, name) for name in warehouse.CLEAN_TABLES})
-    replace(warehouse.WAREHOUSE, {name: stars[name] for name in STARS})
+    for name in STARS:
+        write_table(stars[name], root, warehouse.WAREHOUSE, name)
     rows = []
     for layer, names in layers.items():
         for name in names:
             after = read_table(spark, root, layer, name).count()
-            rows.append((name, before[name] - after, after))
+            rows.append((name, 0 if before[name] is None else before[name] - after, after))
     return spark.createDataFrame(rows, "table_name string, removed_count long, row_count long")

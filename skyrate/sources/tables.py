@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyrate.session import run_folder
 
 OWNER = "skyrate.table"  # property of the catalog entries that this library may replace
+COMPRESSION = "zstd"  # texts take a good part less room than with Spark's default
 WRITERS = 4  # tasks that share the rows of a group when it is written
 
 
@@ -76,7 +77,7 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, partition_by: l
     """Replace ``<layer>.<name>`` with ``df`` and return the rows stored."""
     spark = df.sparkSession
     path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -91,7 +92,7 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back, for results that are used more than once."""
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

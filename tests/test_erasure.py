@@ -1,11 +1,13 @@
 """After an erasure every table is as if the inputs had never named the users."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from skyrate.plans import warehouse
 from skyrate.plans.erasure import erase_users
+from skyrate.session import shared_dir
 from skyrate.sources.inputs import SCHEMAS, Inputs
 from skyrate.sources.tables import read_table
 
@@ -43,3 +45,20 @@ def test_erased_users_leave_no_trace(spark, odd, tmp_path):
             for folder, _, files in os.walk(f"{root}/{layer}/{name}"):
                 assert "_temporary" not in folder
     assert all(r.removed_count == 0 for r in erase_users(spark, root, requests).collect())
+
+
+def test_a_stopped_erasure_can_be_run_again(spark, odd, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.rerun_warehouse(spark, odd, root)
+    requests = Inputs(spark, odd).reviewer.select("user_id").where(F.md5("user_id").startswith("0"))
+    copies = Path(shared_dir(spark).removeprefix("file:")) / "skyrate" / "without_users"
+    before = len(list(copies.glob("*")))
+    want = {r.table_name: r.row_count for r in erase_users(spark, root, requests).collect()}
+    assert len(list(copies.glob("*"))) == before + 2  # tables that are built from others are written once
+    for name in ("staging/stg_user_friends", "clean/clean_review", "dwh/fact_reviews"):  # as a run leaves them that stops before their files are in place
+        for file in (tmp_path / "wh" / name).glob("*"):
+            file.unlink()
+        for file in (tmp_path / "wh" / name).glob(".*"):
+            file.unlink()
+    again = erase_users(spark, root, requests).collect()
+    assert {r.table_name: r.row_count for r in again} == want and not any(r.removed_count for r in again)
