@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from skyrate.operators.graph import numbered_edges, pagerank, triangle_counts
 from skyrate.plans import friends, learning, reviews
 from skyrate.plans.reference_sql import CURRENT_REVIEWS
+from skyrate.session import shared_dir
 
 
 def _current(input_dir):
@@ -264,6 +266,17 @@ def test_a_review_of_rare_words_has_a_theme(spark, tmp_path):
     assert [got[f"r{i}"].topic is None for i in range(5)] == [False] * 4 + [True]
 
 
+def test_the_topic_model_finds_the_words_of_reviews_once(spark, tmp_path):
+    rows = [(f"r{i}", "u", "b", "2019-01-01 00:00:00", 4.0, t, 0, 0, 0) for i, t in enumerate(["Good soup, good bread", "the and", None])]
+    columns = "review_id string, user_id string, business_id string, date string, stars double, text string, useful long, funny long, cool long"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/review.parquet")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "skyrate" / "review_words"
+    before = set(folder.glob("*"))
+    learning.review_topic_model(spark, str(tmp_path), k=2, top_words=1).collect()
+    (new,) = set(folder.glob("*")) - before
+    assert {r.review_id: r.words for r in spark.read.parquet(str(new)).collect()} == {"r0": ["good", "soup", "good", "bread"], "r1": []}
+
+
 def test_keys_are_numbered_without_gaps(spark):
     rows = spark.createDataFrame([(k,) for k in [None, "", *"abcdefgh" * 3]], "key string").repartition(5)
     got = {r.key: r.place for r in learning.numbered(rows, "key", "place").collect()}
