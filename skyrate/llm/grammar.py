@@ -25,6 +25,7 @@ BLOCK_TOKENS = 500_000
 FIRST_RULE = 1 << 20  # symbols from here on are rules; token ids are smaller
 RULES_A_ROUND = 4096
 SLOT_BITS = 20  # pairs are counted in so many bits' worth of hash slots
+MIX = 0x1E3779B97F5  # odd, so that pairs stay distinct when multiplied
 MIN_COUNT = 12  # a rarer pair saves less than its rule costs
 MIN_GAIN = 0.03  # of the symbols; a round that saves less is the last
 
@@ -37,30 +38,32 @@ def repair(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     the most frequent ones a rule each. Of pairs that share a slot one can get
     a rule; the others wait for the next round.
     """
-    symbols, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slot = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    symbols, rules = ids.astype(np.int32), np.zeros((0, 2), np.int64)
+    while len(symbols) > 1 and len(rules) <= FIRST_RULE - RULES_A_ROUND:
+        # Symbols have up to 21 bits. Multiplied, a pair is still told by its slot and the bits below it.
+        mixed = (symbols[:-1].astype(np.int64) << 21 | symbols[1:]) * MIX & (1 << 42) - 1
+        slot, tag = mixed >> 42 - SLOT_BITS, (mixed & (1 << 42 - SLOT_BITS) - 1).astype(np.int32)
         slot[last[:-1]] = 1 << SLOT_BITS  # a place of their own, never chosen
-        owner = np.zeros((1 << SLOT_BITS) + 1, np.int64)
-        owner[slot] = pairs
-        same = owner[slot] == pairs
-        counts = np.bincount(slot[same], minlength=len(owner))[:-1]
+        owner = np.zeros((1 << SLOT_BITS) + 1, np.int32)
+        owner[slot] = tag
+        slot[owner[slot] != tag] = 1 << SLOT_BITS
+        counts = np.bincount(slot, minlength=len(owner))[:-1]
         top = np.flatnonzero(counts >= MIN_COUNT)
         if len(top) > RULES_A_ROUND:
             top = top[np.argpartition(-counts[top], RULES_A_ROUND)[:RULES_A_ROUND]]
         if not len(top):
             break
-        rule_of = np.full(len(owner), -1, np.int64)
+        rule_of = np.full(len(owner), -1, np.int16)
         rule_of[top] = np.arange(len(top))
         rule = rule_of[slot]
-        at = np.flatnonzero((rule >= 0) & same)
+        at = np.flatnonzero(rule >= 0)
         fresh = np.concatenate([[True], np.diff(at) > 1])  # of overlapping pairs every other one is taken
         run = at[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        at = at[(at - run) % 2 == 0]
-        symbols[at] = FIRST_RULE + len(rules) + rule[at]
+        at = at[(at - run) & 1 == 0]
+        symbols[at] = FIRST_RULE + len(rules) + rule[at].astype(np.int32)
         last[at] = last[at + 1]
-        rules = np.concatenate([rules, np.stack([owner[top] >> 32, owner[top] & 0xFFFFFFFF], axis=1)])
+        pairs = (top << 42 - SLOT_BITS | owner[top]) * pow(MIX, -1, 1 << 42) & (1 << 42) - 1
+        rules = np.concatenate([rules, np.stack([pairs >> 21, pairs & (1 << 21) - 1], axis=1)])
         gain = len(at) / len(symbols)
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
@@ -81,18 +84,17 @@ def rule_lengths(rules: np.ndarray) -> np.ndarray:
 def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The tokens that the symbols stand for."""
     start = np.cumsum(lengths) - lengths
-    text = np.zeros(int(lengths.sum()), np.uint32)
-    for i, pair in enumerate(rules.tolist()):
-        at = start[i]
-        for s in pair:
-            n = lengths[s - FIRST_RULE] if s >= FIRST_RULE else 1
-            text[at : at + n] = text[start[s - FIRST_RULE] : start[s - FIRST_RULE] + n] if s >= FIRST_RULE else s
-            at += n
+    text = FIRST_RULE + np.arange(len(rules))
+    while (left := text >= FIRST_RULE).any():  # every pass replaces each rule by its pair
+        at = (np.cumsum(1 + left) - 2)[left]
+        pairs = rules[text[left] - FIRST_RULE]
+        text = np.repeat(text, 1 + left)
+        text[at], text[at + 1] = pairs[:, 0], pairs[:, 1]
     plain = symbols < FIRST_RULE
     known = int(symbols[plain].max(initial=-1)) + 1  # tokens stand for themselves
     code = np.where(plain, symbols, known + symbols - FIRST_RULE)
     ones = np.ones(known, np.int64)
-    return gather(np.concatenate([np.arange(known, dtype=np.uint32), text]), np.concatenate([np.arange(known), known + start]), np.concatenate([ones, lengths]), code)[0]
+    return gather(np.concatenate([np.arange(known, dtype=np.uint32), text.astype(np.uint32)]), np.concatenate([np.arange(known), known + start]), np.concatenate([ones, lengths]), code)[0]
 
 
 def write_archive(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:

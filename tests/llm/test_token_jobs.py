@@ -80,6 +80,28 @@ def test_single_documents_come_back_without_their_block(spark, tmp_path, monkeyp
         assert got == {i: every[i] for i in asked if i in every}
 
 
+def test_words_are_learnt_once_whatever_follows_them():
+    spec = open(tokenizer_path(WORDS), encoding="utf-8").read()
+    encoder, tokenizer = ChunkEncoder(spec, "words"), Tokenizer.from_str(spec)
+    words, marks = ["Tree", "river", "stone", "don", "we"], [",", ".", "!?", "'t", "'lls", "-", "_", "5", "&&"]
+    texts = [f"{w}{m}" for w in words for m in marks]
+    assert encoder.encode(texts)[0].tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+    assert len(encoder.code) == len(words) + len(marks)
+    texts = [f"{m}{w}{m}{w}\u00e9{m} {w}<|endoftext|>{w}{m}" for w in words for m in marks]  # made up for the test
+    assert encoder.encode(texts)[0].tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+    texts = [t.replace("<|endoftext|>", "<") for t in texts]
+    assert encoder.encode(texts)[0].tolist() == [i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
+
+
+def test_every_rule_of_a_large_grammar_is_told_apart():
+    rnd = np.random.default_rng(3)
+    phrases = rnd.integers(0, grammar.FIRST_RULE, (6000, 6))
+    ids = np.append(phrases[rnd.integers(0, 6000, 90_000)].ravel(), 1).astype(np.uint32)
+    rules, symbols, _ = grammar.repair(ids, ids == 1)
+    assert len(rules) > 2 * grammar.RULES_A_ROUND and len(symbols) < len(ids) / 2
+    assert np.array_equal(grammar.expand(rules, grammar.rule_lengths(rules), symbols), ids)
+
+
 def test_grammar_shrinks_repeats_and_keeps_documents_apart():
     ids = np.array(([5, 6, 7, 8] * 50 + [1]) * 40 + [9, 9, 9, 9, 9, 1], np.uint32)
     last = ids == 1
